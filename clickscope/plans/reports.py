@@ -98,8 +98,8 @@ r AS (SELECT query, {Q.site_sql('url')} AS site FROM parsed_lines WHERE {RANGE})
 q AS (SELECT query, count(*) AS c FROM r GROUP BY query ORDER BY query LIMIT 100),
 s AS (SELECT site, count(*) AS c FROM r GROUP BY site ORDER BY site LIMIT 100)
 SELECT CAST(json_object('search', (SELECT count(*) FROM r),
-                        'searchCount', (SELECT coalesce(json_group_object(query, c ORDER BY query), '{{}}') FROM q),
-                        'visitCount', (SELECT coalesce(json_group_object(site, c ORDER BY site), '{{}}') FROM s))
+                        'searchCount', (SELECT coalesce(CAST(to_json(map(list(query ORDER BY query), list(c ORDER BY query))) AS JSON), '{{}}') FROM q),
+                        'visitCount', (SELECT coalesce(CAST(to_json(map(list(site ORDER BY site), list(c ORDER BY site))) AS JSON), '{{}}') FROM s))
             AS VARCHAR) AS report"""
 
 
