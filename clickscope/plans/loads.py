@@ -82,8 +82,14 @@ def resume_stopped_load(spark: SparkSession, lines: DataFrame, stored: str,
     return read_log_table(spark, stored)
 
 
-def upsert_click_lines(spark: SparkSession, lines: DataFrame, stored: DataFrame,
-                       target: str | None = None) -> DataFrame:
+def upsert_click_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge ``log_lines`` into ``click_log`` by source position; the merged table is written anew."""
+    return merge_lines(spark, read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "click_log"),
+                       target)
+
+
+def merge_lines(spark: SparkSession, lines: DataFrame, stored: DataFrame,
+                target: str | None = None) -> DataFrame:
     """Merge raw lines into the stored rows by (source_file, line_no), written to a new table.
 
     Stored rows of re-sent lines are replaced by the newly parsed row; stored
