@@ -23,22 +23,29 @@ from clickscope.schema import CLICK_FIELDS
 ASCII_SPACE = r"[ \t\n\x0B\f\r]"
 
 
+# Characters U+0000 to U+0020, trimmed from both ends of a line by the default parser.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
+# The six ASCII whitespace characters as a trim set.
+ASCII_SPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def strip_controls(c: Column) -> Column:
-    """Remove characters U+0000 to U+0020 from both ends."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    """Remove characters U+0000 to U+0020 from both ends (a character-set trim, no regex)."""
+    return F.btrim(c, F.lit(CONTROL_AND_SPACE))
 
 
 def run_tokens(value: Column) -> Column:
-    """Tokens of the default parser: trimmed, split at whitespace runs (empty line: no token)."""
-    stripped = strip_controls(value)
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, ASCII_SPACE + "+")
-    )
+    """Tokens of the default parser: trimmed, split at whitespace runs (empty line: no token).
+
+    After the trim no token is empty, except the single one of an empty line,
+    which ``array_remove`` drops; the line is trimmed and split only once.
+    """
+    return F.array_remove(F.split(strip_controls(value), ASCII_SPACE + "+"), "")
 
 
 def positional_tokens(value: Column) -> Column:
     """Tokens of the positional parser: trailing whitespace dropped, split at each whitespace."""
-    return F.split(F.regexp_replace(value, ASCII_SPACE + "+$", ""), ASCII_SPACE)
+    return F.split(F.rtrim(value, F.lit(ASCII_SPACE_CHARS)), ASCII_SPACE)
 
 
 def digits_to_int(tok: Column) -> Column:

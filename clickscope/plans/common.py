@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.functions.sites import load_suffixes
 from clickscope.sources.raw import parse_log
-from clickscope.sources.tables import read_table
+from clickscope.sources.tables import read_table, spread
+
+# The large tables; their scans are spread over the cluster when they arrive as few unsplittable units.
+LARGE_TABLES = ("log_lines", "click_log", "log_cells", "log_documents")
 
 # Default time-of-day range of the range reports.
 DEFAULT_START = "09:00:00"
@@ -14,16 +17,17 @@ DEFAULT_END = "17:00:00"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    df = read_table(spark, data_dir, name)
+    return spread(df) if name in LARGE_TABLES else df
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``log_lines`` through the default parser."""
-    return parse_log(read_table(spark, data_dir, "log_lines"))
+    return parse_log(table(spark, data_dir, "log_lines"))
 
 
 def click_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "click_log")
+    return table(spark, data_dir, "click_log")
 
 
 def default_suffixes(spark: SparkSession, data_dir: str) -> list[str]:

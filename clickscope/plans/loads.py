@@ -19,7 +19,8 @@ from clickscope.schema import STORED_COLUMNS
 from clickscope.session import new_location, shared_root
 from clickscope.sources import sinks
 from clickscope.sources.raw import parse_log
-from clickscope.sources.tables import read_log_table, read_table
+from clickscope.plans.common import table
+from clickscope.sources.tables import read_log_table
 
 LOADED_COLUMNS = [c for c in STORED_COLUMNS if c != "loaded_at"]
 
@@ -36,7 +37,7 @@ def quarantine_path(spark: SparkSession, job: str) -> str:
 def load_click_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load every raw line into a stored table that replaces earlier content; damaged lines are quarantined."""
     target = target or new_location(spark, "click_log")
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = table(spark, data_dir, "log_lines")
     sinks.load_lines(spark, lines, target, "overwrite", quarantine_path(spark, "load"), run_log_path(spark),
                      task=f"load {data_dir}/log_lines")
     return read_log_table(spark, target).select(*LOADED_COLUMNS)
@@ -84,7 +85,7 @@ def resume_stopped_load(spark: SparkSession, lines: DataFrame, stored: str,
 
 def upsert_click_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge ``log_lines`` into ``click_log`` by source position; the merged table is written anew."""
-    return merge_lines(spark, read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "click_log"),
+    return merge_lines(spark, table(spark, data_dir, "log_lines"), table(spark, data_dir, "click_log"),
                        target)
 
 

@@ -30,8 +30,11 @@ def _keep(lines: DataFrame) -> list[str]:
 def _parse(lines: DataFrame, tokens) -> DataFrame:
     extra = _keep(lines)
     tok = tokens(F.col("value"))
-    df = lines.select(*extra, tok.alias("_tok"))
-    df = df.where(F.size("_tok") >= 6)
+    # A generator keeps the accepted token arrays: each line is split exactly
+    # once, and no filter on the tokens is pushed below the split (which would
+    # split the line a second time).
+    accepted = F.filter(F.array(tok), lambda t: F.size(t) >= 6)
+    df = lines.select(*extra, F.explode(accepted).alias("_tok"))
     cols = [F.col(c) for c in extra]
     if "source_file" in extra and "log_date" not in extra:
         cols.append(date_from_path(F.col("source_file")).alias("log_date"))

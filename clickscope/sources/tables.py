@@ -16,6 +16,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster when it came out in too few partitions.
+
+    A large table stored as one unsplittable unit (a single parquet row group,
+    a gzip text file) is read by one task, and everything fused into that
+    scan's stage runs in that one task.  When the scan has fewer than half as
+    many partitions as the cluster has cores, its rows are dealt round-robin
+    to ``min_partitions`` (default: the cluster's parallelism).  Splittable
+    inputs with enough partitions are returned unchanged, so at scale this
+    adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored click table (a folder of parquet files, maybe partitioned by day).
 
