@@ -62,24 +62,22 @@ def clicks_by_site(log: DataFrame, start=None, end=None, suffixes=None) -> DataF
 def traffic_report(log: DataFrame, start=None, end=None, suffixes=None) -> DataFrame:
     """Total, clicks per query and clicks per site in one scan, as ``section, item, clicks``.
 
-    The three sections are one grouping-sets aggregate (one scan, one
-    exchange).  The total row is always present: an empty range reports 0.
+    The three sections are one grouping-sets aggregate: one scan, one
+    exchange.  One weightless row joins the input so that the total row exists
+    even for an empty range (reported as 0); the empty per-query and per-site
+    groups it creates are dropped, since a real group always has a click.
     """
     spark = log.sparkSession
-    rows = filter_time(log, start, end).select("query", site_column(suffixes).alias("site"))
-    agg = rows.groupingSets([[], ["query"], ["site"]], "query", "site").agg(
-        F.count(F.lit(1)).alias("clicks"), F.grouping_id().alias("_gid"))
+    rows = filter_time(log, start, end).select("query", site_column(suffixes).alias("site"),
+                                               F.lit(1).alias("_w"))
+    zero = spark.range(1).select(F.lit(None).cast("string").alias("query"),
+                                 F.lit(None).cast("string").alias("site"), F.lit(0).alias("_w"))
+    agg = rows.unionByName(zero).groupingSets([[], ["query"], ["site"]], "query", "site").agg(
+        F.sum("_w").cast("bigint").alias("clicks"), F.grouping_id().alias("_gid"))
     section = F.when(F.col("_gid") == 3, "total").when(F.col("_gid") == 1, "query").otherwise("site")
     item = F.when(F.col("_gid") == 1, F.col("query")).when(F.col("_gid") == 2, F.col("site"))
-    long = agg.select(section.alias("section"), item.alias("item"), "clicks")
-    parts = long.where(F.col("section") != "total")
-    total = (
-        spark.range(1).select(F.lit("total").alias("section"))
-        .join(long.where(F.col("section") == "total").select("section", "clicks"), "section", "left")
-        .select("section", F.lit(None).cast("string").alias("item"),
-                F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks"))
-    )
-    return total.unionByName(parts)
+    return agg.where((F.col("_gid") == 3) | (F.col("clicks") > 0)).select(
+        section.alias("section"), item.alias("item"), "clicks")
 
 
 def clicks_by_user(log: DataFrame, per_day: bool = False) -> DataFrame:

@@ -28,9 +28,8 @@ def shared_root(spark: SparkSession) -> str:
             "for the tables it writes"
         )
     root = tempfile.mkdtemp(prefix="clickscope-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_location(spark: SparkSession, name: str) -> str:

@@ -21,6 +21,8 @@ def sf0001(data_root):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Written tables and checkpoints of the tests go to a folder of this run.
+    shared = str(tmp_path_factory.mktemp("shared"))
     spark = (
         SparkSession.builder.master("local[4]")
         .appName("clickscope-tests")
@@ -29,10 +31,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", shared)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    # Written tables and checkpoints of the tests go to a folder of this run.
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
     yield spark
     spark.stop()
