@@ -73,3 +73,35 @@ def test_first_matches_per_request_caps_and_counts(spark):
     assert got.count() == 100
     assert got.select(F.max("position"), F.min("total_matches"), F.min(F.col("truncated").cast("int"))).first() \
         == (100, 101, 1)
+
+
+def test_term_index_equals_direct_matching(spark, data_root, monkeypatch):
+    import os
+
+    from clickscope.plans.common import click_log, table
+
+    d = os.path.join(data_root, "sf0.001")
+    log = click_log(spark, d)
+    crit = RQ.parse_requests(RQ.distinct_requests(table(spark, d, "search_requests")))
+    direct = sorted((r.request, r.record_id) for r in RQ.nested_pairs(log, crit).select("request", "record_id")
+                    .collect())
+    monkeypatch.setattr(RQ, "DIRECT_PAIR_LIMIT", 0)
+    indexed = sorted((r.request, r.record_id) for r in RQ.matched_pairs(log, crit).select("request", "record_id")
+                     .collect())
+    assert indexed == direct
+    counts = {r.request: r.matches for r in RQ.search_counts(log, crit).collect()}
+    want = {}
+    for req, _ in direct:
+        want[req] = want.get(req, 0) + 1
+    valid = {r.request for r in crit.where("valid").collect()}
+    assert {k: v for k, v in counts.items() if k in valid} == {k: want.get(k, 0) for k in valid}
+
+
+def test_term_hits_short_and_long_terms(spark):
+    from clickscope.operators.term_index import term_hits
+
+    values = spark.createDataFrame([("abcabc",), ("xbc",), ("a",), ("",)], "v string")
+    terms = spark.createDataFrame([("a",), ("bc",), ("abc",), ("cab",), ("zzz",), ("",)], "t string")
+    got = sorted((r.v, r.t) for r in term_hits(values, terms).collect())
+    want = sorted((v, t) for v in ["abcabc", "xbc", "a", ""] for t in ["a", "bc", "abc", "cab", "zzz"] if t in v)
+    assert got == want
