@@ -70,16 +70,15 @@ def resume_stopped_load(spark: SparkSession, lines: DataFrame, stored: str,
     """
     run_log = run_log_path(spark)
     if run_log_lines is not None:
-        for row in stopped_loads(run_log_lines).limit(10000).collect():
-            sinks.log_task(spark, run_log, "Started", f"resume load {row.source_file}")
+        stopped = stopped_loads(run_log_lines)
+        sinks.log_tasks(stopped.select(F.concat(F.lit("resume load "), F.col("source_file")).alias("task")),
+                        run_log, "Started")
     stored_keys = read_log_table(spark, stored).select("source_file", "line_no").where(
         F.col("source_file").isNotNull() & F.col("line_no").isNotNull())
     missing = lines.join(stored_keys, ["source_file", "line_no"], "left_anti")
-    # Materialise the missing lines before writing into the table the anti-join reads.
-    staged = new_location(spark, "resume_staging")
-    missing.write.parquet(staged)
-    sinks.load_lines(spark, spark.read.schema(lines.schema).parquet(staged), stored, "append",
-                     quarantine_path(spark, "resume"), run_log, task=f"resume {stored}")
+    # The stored files are listed when the plan is made, so the appended files are not read back.
+    sinks.load_lines(spark, missing, stored, "append", quarantine_path(spark, "resume"), run_log,
+                     task=f"resume {stored}")
     return read_log_table(spark, stored)
 
 

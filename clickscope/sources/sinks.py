@@ -56,8 +56,16 @@ def log_task(spark: SparkSession, run_log: str | None, event: str, task: str) ->
     if not run_log:
         return
     stamp = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
-    text = f"[{stamp}] Task {event}: {task}"
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(run_log)
+    spark.range(1).select(F.lit(f"[{stamp}] Task {event}: {task}").alias("value")).write.mode("append").text(run_log)
+
+
+def log_tasks(tasks, run_log: str | None, event: str) -> None:
+    """Append one run-log line per row of ``tasks`` (a ``task`` column), stamped now."""
+    if not run_log:
+        return
+    stamp = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+    line = F.concat(F.lit(f"[{stamp}] Task {event}: "), F.col("task"))
+    tasks.select(line.alias("value")).coalesce(1).write.mode("append").text(run_log)
 
 
 def load_lines(spark: SparkSession, lines: DataFrame, target: str, mode: str,
