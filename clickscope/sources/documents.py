@@ -2,15 +2,17 @@
 
 ``to_documents`` writes what a document store loads: keys ``visit_time,
 u_id, query_word, rank, ordinal, url`` in that order, compact, null fields
-left out.  ``from_documents`` validates bodies with Spark's JSON variant
-parser: a body is accepted when it is a JSON object holding the six keys, each
-a string or a number.  Everything else is quarantined with its id and body.
+left out.  ``from_documents`` reads bodies with an explicit document schema
+whose fields are JSON variants: a body is accepted when it is a JSON object
+holding the six keys, each a string or a number.  Everything else is
+quarantined with its id and body.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickscope.functions.text import digits_to_int
 
@@ -33,12 +35,18 @@ def to_documents(log: DataFrame) -> DataFrame:
     return log.select(F.col("record_id").alias("doc_id"), body.alias("body"))
 
 
+# Explicit document schema: the six keys, each read as a JSON variant so that its
+# JSON type (string, number, or anything else) can be checked.
+DOCUMENT_SCHEMA = T.StructType([T.StructField(k, T.VariantType()) for k in KEYS.values()])
+
+
 def _checked(docs: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("body"))
-    df = docs.withColumn("_v", v)
-    ok = F.col("_v").isNotNull() & F.schema_of_variant(F.col("_v")).startswith("OBJECT")
+    d = F.from_json(F.col("body"), DOCUMENT_SCHEMA)
+    parsed = F.try_parse_json(F.col("body"))
+    df = docs.withColumn("_d", d)
+    ok = parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
     for k in KEYS.values():
-        t = F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{k}", "variant"))
+        t = F.schema_of_variant(F.col("_d")[k])
         is_num = F.lit(False)
         for n in NUMBER_TYPES:
             is_num = is_num | t.startswith(n)
@@ -52,7 +60,7 @@ def from_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = checked.where(F.col("_ok"))
 
     def text(k):
-        return F.try_variant_get(F.col("_v"), f"$.{k}", "string")
+        return F.try_variant_get(F.col("_d")[k], "$", "string")
 
     records = good.select(
         "doc_id",
