@@ -43,9 +43,13 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[c for c in schema.STORED_COLUMNS if c in df.columns])
 
 
-def read_log_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+def read_log_lines(spark: SparkSession, path: str, encoding: str = "utf-8", numbered: bool = False) -> DataFrame:
     """Read raw click-log text files, one row per line.
 
+    The text reader keeps each line's bytes as they are; a file in another
+    encoding (``encoding="GBK"``, say) is decoded from those bytes.  Charsets
+    outside Spark's standard list need ``spark.sql.legacy.javaCharsets=true``.
+
     ``numbered`` adds ``source_file`` and ``line_no`` (1-based within each
     file).  Text files carry no row index, so the position of each line is
     taken at the scan from the file path, the start offset of the split and
@@ -56,8 +60,10 @@ def read_log_lines(spark: SparkSession, path: str, numbered: bool = False) -> Da
     from pyspark.sql import functions as F
 
     df = spark.read.text(path)
+    if encoding.lower().replace("-", "") not in ("utf8",):
+        df = df.select(F.decode(F.col("value").cast("binary"), encoding).alias("value"), "_metadata")
     if not numbered:
-        return df
+        return df.select("value")
     df = df.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),

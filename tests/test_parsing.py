@@ -118,3 +118,19 @@ def test_suffix_rule_takes_longest_listed_suffix(spark):
     assert got == ["abc.com.hk", "bbc.co.uk", "com.cn", ".com"]
     hosts = [r[0] for r in df.select(suffix_host(F.col("url"))).collect()]
     assert hosts == ["www.abc.com.hk", "www.bbc.co.uk", "com.cn", ".com"]
+
+
+def test_read_text_files_numbers_lines_per_file(spark, tmp_path):
+    from clickscope.sources.tables import read_log_lines
+
+    folder = tmp_path / "dt=2026-11-02"
+    folder.mkdir()
+    # Made-up log files: one UTF-8, one GBK-encoded.
+    (folder / "a.log").write_text("00:00:01\t1\t[q]\t1 1\ta.com\n\nline three\n", encoding="utf-8")
+    got = read_log_lines(spark, str(folder / "a.log"), numbered=True).orderBy("line_no").collect()
+    assert [(r.line_no, r.value) for r in got] == [(1, "00:00:01\t1\t[q]\t1 1\ta.com"), (2, ""), (3, "line three")]
+    assert got[0].source_file.endswith("dt=2026-11-02/a.log")
+    (folder / "b.log").write_bytes("00:00:02\t2\t[天气]\t1 1\tb.com\n".encode("gbk"))
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    row = read_log_lines(spark, str(folder / "b.log"), encoding="GBK").first()
+    assert "[天气]" in row.value
