@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.operators.reports import site_column
-from clickscope.operators.sessions import clock_seconds
 from clickscope.operators.traffic import well_formed_times
 
 

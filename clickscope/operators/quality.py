@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.text import date_from_path, positional_tokens, run_tokens, strip_controls
 from clickscope.schema import CLICK_FIELDS, STORED_COLUMNS
-from clickscope.sources.raw import parse_log, parse_log_positional
 
 
 def with_previous_value(lines: DataFrame, key: str = "source_file") -> DataFrame:

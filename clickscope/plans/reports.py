@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickscope.operators import reports as R
 from clickscope.operators.results import first_groups, report_json

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickscope.operators import approx as A
 from clickscope.operators import reports as R
-from clickscope.plans import approx, exports, insights, loads, lookups, models, reports, runs
+from clickscope.plans import approx, exports, insights, loads, models, reports, runs
 from clickscope.plans.common import click_log, default_suffixes, parsed_lines, table
 from clickscope.session import new_location
 from clickscope.sources import cells, documents
@@ -36,7 +36,7 @@ def test_empty_range_reports_zero(spark, small):
 
 
 def test_rank_groups_roll_up(spark, small):
-    by_pair = lookups and reports.clicks_by_query_rank(spark, small)
+    by_pair = reports.clicks_by_query_rank(spark, small)
     rolled = {r.result_rank: r.c for r in by_pair.groupBy("result_rank").agg(F.sum("clicks").alias("c")).collect()}
     direct = {r.result_rank: r.clicks for r in reports.clicks_by_rank(spark, small).collect()}
     assert rolled == direct
