@@ -1,6 +1,6 @@
 """Splitting raw click-log lines into fields.
 
-Two tokenizers exist in the original tool and they disagree:
+Two tokenizers are in use for click logs and they disagree:
 
 * the default one trims characters U+0000-U+0020 from both ends and splits at
   *runs* of ASCII whitespace;

@@ -1,4 +1,4 @@
-"""Shared SQL fragments of the reference queries (DuckDB dialect).
+"""Shared SQL fragments of the expected-result queries (DuckDB dialect).
 
 Each job that can state its result in plain SQL carries that SQL as a
 constant beside its code; the tests run it in DuckDB over the same parquet

@@ -38,7 +38,7 @@ def task_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return RL.task_duration_stats(_runs(spark, data_dir))
 
 
-# Reference SQL of the run-log jobs.
+# Expected-result SQL of the run-log jobs (DuckDB).
 EVENTS_SQL = r"""
 events AS (
   SELECT host, line_no, ts, kind, task, message FROM (

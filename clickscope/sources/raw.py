@@ -3,7 +3,7 @@
 Input is any DataFrame with a ``value`` column of log lines; other columns
 (``source_file``, ``line_no``) ride along.  A line is accepted when it has at
 least six tokens; tokens past the sixth are ignored, so a space inside a query
-shifts the later fields, exactly as the original loaders stored such lines.
+shifts the later fields, which is how the stored table holds such lines.
 Identical lines stay separate rows: nothing is deduplicated.
 """
 

@@ -3,7 +3,7 @@
 The stored click table is parquet partitioned by ``log_date``, so a day can be
 reloaded on its own and a day filter prunes whole folders.  Each load salts
 its record keys with a token of its own: loading the same line twice gives two
-rows with different keys, as the original document-store loader did.
+rows with different keys, as a document-store load does.
 """
 
 from __future__ import annotations
