@@ -4,15 +4,18 @@ A run-log line is ``[YYYY-MM-DD HH:MM:SS] `` and a body: ``Task Started: T``,
 ``Task Ended: T``, ``ERROR: Task Failed: T - message`` or ``INFO: text``.
 Runs are formed per host and exact task text in line order: each start is
 closed by the next event of its task, if that event is an end or a failure.
-The pairing is a ``lead`` over a window partitioned by host and task, so each
-task's events are read once, in order, without a self-join.
+The pairing takes each event's next event of the same host and task
+(:func:`clickscope.operators.ordered.with_neighbours`), which splits a busy
+task's events over several partitions instead of one window per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.operators.ordered import with_neighbours
+
 STAMPED = r"(?s)^\[([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\] (.*)\z"
 
 RUN_COLUMNS = ["host", "task", "line_no", "started_at", "ended_at", "seconds", "status", "message"]
@@ -77,15 +80,9 @@ def task_runs(events: DataFrame, keys=("host",)) -> DataFrame:
     negative when the clock went back.
     """
     keys = [k for k in keys if k in events.columns]
-    ev = events.where(F.col("kind").isin("started", "ended", "failed"))
-    w = Window.partitionBy(*keys, "task").orderBy("line_no")
-    ev = ev.select(
-        *keys, "task", "line_no", "ts", "kind", "message",
-        F.lead("kind").over(w).alias("next_kind"),
-        F.lead("ts").over(w).alias("next_ts"),
-        F.lead("message").over(w).alias("next_message"),
-        F.lag("kind").over(w).alias("prev_kind"),
-    )
+    ev = events.where(F.col("kind").isin("started", "ended", "failed")).select(
+        *keys, "task", "line_no", "ts", "kind", "message")
+    ev = with_neighbours(ev, [*keys, "task"], "line_no", ["kind", "ts", "message"])
     starts = ev.where(F.col("kind") == "started").select(
         *keys, "task", "line_no",
         F.col("ts").alias("started_at"),

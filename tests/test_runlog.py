@@ -54,3 +54,18 @@ def test_redo_and_stats(spark):
     stats = {r.task: r for r in RL.task_duration_stats(runs).collect()}
     assert (stats["scan"].runs, stats["scan"].finished, stats["scan"].unfinished) == (2, 1, 1)
     assert stats["report"].mean_seconds is None
+
+
+def test_neighbours_across_chunks_match_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from clickscope.operators.ordered import with_neighbours
+
+    # A hot key holding most rows, spread over many range partitions.
+    rows = [("hot", i, f"v{i}") for i in range(0, 3000, 3)] + [(f"k{i % 7}", i, f"w{i}") for i in range(1, 300, 2)]
+    df = spark.createDataFrame(rows, "k string, o bigint, v string")
+    got = sorted(with_neighbours(df, ["k"], "o", ["v"], partitions=13).collect())
+    w = Window.partitionBy("k").orderBy("o")
+    want = sorted(df.select("*", F.lead("v").over(w).alias("next_v"), F.lag("v").over(w).alias("prev_v")).collect())
+    assert got == want
