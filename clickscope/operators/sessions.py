@@ -38,3 +38,29 @@ def user_sessions(log: DataFrame, gap: int = 1800) -> DataFrame:
     return joined.groupBy("log_date", "user_id", "session_no").agg(
         F.min("visit_time").alias("start_time"), F.max("visit_time").alias("end_time"),
         F.sum("n").cast("bigint").alias("clicks"), F.count_distinct("query").alias("queries"))
+
+
+def query_reformulations(log: DataFrame, gap: int = 1800, k: int = 5) -> DataFrame:
+    """For each query, the queries its users typed next in the same session, most frequent first.
+
+    Per day and user, clicks are ordered by time (then file and line); a
+    reformulation is a click whose next click has a different query within
+    ``gap`` seconds.  Consecutive clicks are found with the range-split
+    neighbours, so a crawler's clicks are spread over partitions.  Output: the
+    ``k`` most frequent next queries of each query, with their count and their
+    share of all its reformulations.
+    """
+    from clickscope.operators.ordered import with_neighbours
+
+    rows = well_formed_times(log).select(
+        "log_date", "user_id", "query",
+        F.struct("visit_time", "source_file", "line_no").alias("_at"),
+        clock_seconds(F.col("visit_time")).alias("_s"))
+    pairs = with_neighbours(rows, ["log_date", "user_id"], "_at", ["query", "_s"])
+    moves = pairs.where((F.col("next_query") != F.col("query")) & (F.col("next__s") - F.col("_s") <= gap))
+    counts = moves.groupBy("query", F.col("next_query")).agg(F.count(F.lit(1)).alias("times"))
+    totals = counts.groupBy("query").agg(F.sum("times").alias("_all"))
+    w = Window.partitionBy("query").orderBy(F.col("times").desc(), F.col("next_query"))
+    top = counts.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= k)
+    return top.join(totals, "query").select(
+        "query", "position", "next_query", "times", (F.col("times") / F.col("_all")).cast("double").alias("share"))

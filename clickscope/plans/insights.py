@@ -157,3 +157,25 @@ SELECT query, position, related, shared_users FROM r WHERE position <= 5"""
 def query_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of stored queries connected through the sites their clicks went to."""
     return G.query_site_clusters(click_log(spark, data_dir), default_suffixes(spark, data_dir))
+
+
+def query_reformulations(spark: SparkSession, data_dir: str, gap: int = 1800, k: int = 5) -> DataFrame:
+    """For each query of the raw log, the five queries its users typed next within a session."""
+    return SS.query_reformulations(parsed_lines(spark, data_dir), gap, k)
+
+
+QUERY_REFORMULATIONS_SQL = f"""WITH {Q.PARSED_LINES},
+t AS (SELECT log_date, user_id, query, visit_time, source_file, line_no,
+             CAST(substr(visit_time, 1, 2) AS INTEGER) * 3600 + CAST(substr(visit_time, 4, 2) AS INTEGER) * 60
+             + CAST(substr(visit_time, 7, 2) AS INTEGER) AS s
+      FROM parsed_lines WHERE {CLOCK_SQL}),
+n AS (SELECT query, s,
+             lead(query) OVER w AS next_query, lead(s) OVER w AS next_s
+      FROM t WINDOW w AS (PARTITION BY log_date, user_id ORDER BY visit_time, source_file, line_no)),
+c AS (SELECT query, next_query, count(*) AS times FROM n
+      WHERE next_query <> query AND next_s - s <= 1800 GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY query ORDER BY times DESC, next_query) AS INTEGER)
+                  AS position,
+             times / sum(times) OVER (PARTITION BY query) AS share
+      FROM c)
+SELECT query, position, next_query, times, share FROM r WHERE position <= 5"""
