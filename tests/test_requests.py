@@ -105,3 +105,21 @@ def test_term_hits_short_and_long_terms(spark):
     got = sorted((r.v, r.t) for r in term_hits(values, terms).collect())
     want = sorted((v, t) for v in ["abcabc", "xbc", "a", ""] for t in ["a", "bc", "abc", "cab", "zzz"] if t in v)
     assert got == want
+
+
+def test_first_matches_many_equals_direct(spark, data_root, monkeypatch):
+    import os
+
+    from clickscope.plans.common import click_log, table
+
+    d = os.path.join(data_root, "sf0.001")
+    log = click_log(spark, d)
+    crit = RQ.parse_requests(RQ.distinct_requests(table(spark, d, "search_requests")))
+
+    def rows(df):
+        return sorted((r.request, r.position, r.record_id, r.total_matches, r.truncated)
+                      for r in df.select("request", "position", "record_id", "total_matches", "truncated").collect())
+
+    direct = rows(RQ.first_matches_many(log, crit, 5))
+    monkeypatch.setattr(RQ, "DIRECT_PAIR_LIMIT", 0)
+    assert rows(RQ.first_matches_many(log, crit, 5)) == direct
