@@ -33,14 +33,20 @@ def with_site(log: DataFrame, suffixes: list[str] | None = None, rule: str = "fi
     raise ValueError(f"unknown site rule {rule!r}")
 
 
-def site_column(suffixes: list[str] | None = None):
-    """The first-match site of a row's URL as one expression."""
-    return first_match_site(host_of(F.col("url")), suffixes)
+def site_column(suffixes: list[str] | None = None, rule: str = "first_match"):
+    """The site of a row's URL as one expression, by the ``first_match`` or the ``suffix`` rule."""
+    from clickscope.functions.sites import DEFAULT_SUFFIXES, suffix_site
+
+    if rule == "first_match":
+        return first_match_site(host_of(F.col("url")), suffixes)
+    if rule == "suffix":
+        return suffix_site(F.col("url"), suffixes or DEFAULT_SUFFIXES)
+    raise ValueError(f"unknown site rule {rule!r}")
 
 
-def traffic_summary(log: DataFrame, start=None, end=None, suffixes=None) -> DataFrame:
+def traffic_summary(log: DataFrame, start=None, end=None, suffixes=None, rule: str = "first_match") -> DataFrame:
     """One row: clicks in the range and the numbers of distinct queries and sites among them."""
-    rows = filter_time(log, start, end).select("query", site_column(suffixes).alias("site"))
+    rows = filter_time(log, start, end).select("query", site_column(suffixes, rule).alias("site"))
     return rows.agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count_distinct("query").alias("queries"),
@@ -53,13 +59,13 @@ def clicks_by_query(log: DataFrame, start=None, end=None) -> DataFrame:
     return filter_time(log, start, end).groupBy("query").agg(F.count(F.lit(1)).alias("clicks"))
 
 
-def clicks_by_site(log: DataFrame, start=None, end=None, suffixes=None) -> DataFrame:
-    """Clicks per first-match site within the time range; sites compare as exact text."""
-    rows = filter_time(log, start, end).select(site_column(suffixes).alias("site"))
+def clicks_by_site(log: DataFrame, start=None, end=None, suffixes=None, rule: str = "first_match") -> DataFrame:
+    """Clicks per site within the time range; sites compare as exact text."""
+    rows = filter_time(log, start, end).select(site_column(suffixes, rule).alias("site"))
     return rows.groupBy("site").agg(F.count(F.lit(1)).alias("clicks"))
 
 
-def traffic_report(log: DataFrame, start=None, end=None, suffixes=None) -> DataFrame:
+def traffic_report(log: DataFrame, start=None, end=None, suffixes=None, rule: str = "first_match") -> DataFrame:
     """Total, clicks per query and clicks per site in one scan, as ``section, item, clicks``.
 
     The three sections are one grouping-sets aggregate: one scan, one
@@ -68,7 +74,7 @@ def traffic_report(log: DataFrame, start=None, end=None, suffixes=None) -> DataF
     groups it creates are dropped, since a real group always has a click.
     """
     spark = log.sparkSession
-    rows = filter_time(log, start, end).select("query", site_column(suffixes).alias("site"),
+    rows = filter_time(log, start, end).select("query", site_column(suffixes, rule).alias("site"),
                                                F.lit(1).alias("_w"))
     zero = spark.range(1).select(F.lit(None).cast("string").alias("query"),
                                  F.lit(None).cast("string").alias("site"), F.lit(0).alias("_w"))

@@ -185,3 +185,12 @@ def test_models_are_well_formed(spark, small):
 def test_run_jobs_agree(spark, small):
     assert runs.unfinished_tasks(spark, small).count() == runs.task_runs(spark, small).where(
         F.col("status") == "unfinished").count()
+
+
+def test_site_rule_option(spark, small):
+    log = click_log(spark, small)
+    by_suffix = R.clicks_by_site(log, None, None, None, rule="suffix")
+    assert by_suffix.agg(F.sum("clicks")).first()[0] == log.count()
+    assert by_suffix.where(F.col("site") != F.lower(F.col("site"))).count() == 0
+    with pytest.raises(ValueError):
+        R.clicks_by_site(log, rule="nope")
