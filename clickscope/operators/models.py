@@ -52,12 +52,15 @@ def position_bias_model(log: DataFrame, suffixes=None, iterations: int = 10, max
     theta = {r.result_rank: 1.0 for r in cells.select("result_rank").distinct().collect()}
 
     def with_alpha(th):
+        if not th:
+            return cells.select("*", F.lit(None).cast("double").alias("propensity"),
+                                F.lit(None).cast("double").alias("attractiveness"))
         lookup = F.create_map(*[x for k, v in sorted(th.items()) for x in (F.lit(k), F.lit(float(v)))])
         prop = lookup[F.col("result_rank")]
         return cells.select("*", prop.alias("propensity"),
                             (F.sum("clicks").over(pair) / F.sum(prop).over(pair)).alias("attractiveness"))
 
-    for _ in range(iterations):
+    for _ in range(iterations if theta else 0):
         rows = (with_alpha(theta).groupBy("result_rank")
                 .agg((F.sum("clicks") / F.sum("attractiveness")).alias("p")).collect())
         new = {r.result_rank: r.p for r in rows}

@@ -194,3 +194,16 @@ def test_site_rule_option(spark, small):
     assert by_suffix.where(F.col("site") != F.lower(F.col("site"))).count() == 0
     with pytest.raises(ValueError):
         R.clicks_by_site(log, rule="nope")
+
+
+def test_empty_inputs(spark, small):
+    from clickscope.operators import graph, models as M, sessions
+
+    log = click_log(spark, small).limit(0)
+    assert M.position_bias_model(log).count() == 0
+    assert M.query_embeddings(log).count() == 0
+    assert M.crawler_user_scores(log).count() == 0
+    assert graph.query_site_clusters(log).count() == 0
+    assert graph.related_queries(log).count() == 0
+    assert sessions.user_sessions(log).count() == 0
+    assert R.traffic_report(log).collect()[0].clicks == 0
