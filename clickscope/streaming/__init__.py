@@ -2,7 +2,7 @@
 
 Each job reads its table as a stream of arriving files, keeps its progress and
 state in a checkpoint under the shared folder, and writes exactly-once to a
-sink.  ``run_*`` functions process everything that has arrived and stop
-(``availableNow``), which is how they are scheduled and tested; ``start_*``
-functions return the running query for continuous use.
+sink.  The ``run_*`` functions process every file that has arrived and stop
+(an ``availableNow`` trigger), then return the job's result as it stands; run
+on a schedule, each run resumes from the checkpoint and reads only new files.
 """
