@@ -123,3 +123,19 @@ def test_first_matches_many_equals_direct(spark, data_root, monkeypatch):
     direct = rows(RQ.first_matches_many(log, crit, 5))
     monkeypatch.setattr(RQ, "DIRECT_PAIR_LIMIT", 0)
     assert rows(RQ.first_matches_many(log, crit, 5)) == direct
+
+
+def test_stored_search_saves_and_reuses(spark, data_root, tmp_path):
+    import os
+
+    from clickscope.plans import searches
+
+    d = os.path.join(data_root, "sf0.001")
+    store = str(tmp_path / "saved")
+    first = sorted(searches.search_stored_log(spark, d, "+++qiaosoulanmu9", 10, saved=store).collect())
+    again = sorted(searches.search_stored_log(spark, d, "+++qiaosoulanmu9", 10, saved=store).collect())
+    assert first == again and len(first) == 10
+    none = searches.search_stored_log(spark, d, "+++no such site anywhere", 10, saved=store)
+    assert none.count() == 0
+    assert searches.search_stored_log(spark, d, "+++no such site anywhere", 10, saved=store).count() == 0
+    assert spark.read.parquet(store).select("save_id").distinct().count() == 2
