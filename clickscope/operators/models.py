@@ -146,10 +146,17 @@ def crawler_user_scores(log: DataFrame) -> DataFrame:
         "night": F.col("night_share"),
     }
     f = f.select("*", *[v.alias("_s_" + k) for k, v in signals.items()])
+    # The population statistics are one row of numbers, computed in one job.
     stats = f.agg(*[F.avg("_s_" + k).alias("m_" + k) for k in signals],
-                  *[F.stddev_pop("_s_" + k).alias("sd_" + k) for k in signals])
-    z = [((F.col("_s_" + k) - stats.select("m_" + k).scalar())
-          / F.nullif(stats.select("sd_" + k).scalar(), F.lit(0.0))) for k in signals]
+                  *[F.stddev_pop("_s_" + k).alias("sd_" + k) for k in signals]).first()
+
+    def z_score(k):
+        mean, sd = stats["m_" + k], stats["sd_" + k]
+        if mean is None or not sd:
+            return F.lit(0.0)
+        return (F.col("_s_" + k) - F.lit(mean)) / F.lit(sd)
+
+    z = [z_score(k) for k in signals]
     mean_z = sum((F.coalesce(x, F.lit(0.0)) for x in z), F.lit(0.0)) / F.lit(len(z))
     return f.select(
         "user_id", "clicks", "queries", "active_hours", "max_per_minute", "same_second_share", "night_share",
