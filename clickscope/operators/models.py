@@ -145,7 +145,8 @@ def crawler_user_scores(log: DataFrame) -> DataFrame:
         "same_second": F.col("same_second_share"),
         "night": F.col("night_share"),
     }
-    f = f.select("*", *[v.alias("_s_" + k) for k, v in signals.items()])
+    # Per-user signals are written once: both the statistics and the scores read them.
+    f = _persisted(f.select("*", *[v.alias("_s_" + k) for k, v in signals.items()]), "crawler_signals")
     # The population statistics are one row of numbers, computed in one job.
     stats = f.agg(*[F.avg("_s_" + k).alias("m_" + k) for k in signals],
                   *[F.stddev_pop("_s_" + k).alias("sd_" + k) for k in signals]).first()
