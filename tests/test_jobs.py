@@ -157,9 +157,18 @@ def test_approximations_within_bounds(spark, small):
     exact = {r.log_date: r.u for r in log.groupBy("log_date").agg(F.count_distinct("user_id").alias("u")).collect()}
     for r in approx.approx_distinct_users_per_day(spark, small).collect():
         assert abs(r.users_est - exact[r.log_date]) <= 0.05 * exact[r.log_date]
-    top = A.approx_top_queries(log, 10).collect()
     true = {r.query: r.c for r in log.groupBy("query").agg(F.count(F.lit(1)).alias("c")).collect()}
-    assert all(r.est_clicks == true[r.query] for r in top)
+    n = sum(true.values())
+    for counters in (1000, 20):
+        k = 10
+        e = n / (counters + 1)
+        top = A.approx_top_queries(log.repartition(4), k, counters).collect()
+        assert len(top) <= k
+        assert all(0 <= true[r.query] - r.est_clicks <= e for r in top)
+        kth = sorted(true.values(), reverse=True)[k - 1]
+        found = {r.query for r in top}
+        assert all(q in found for q, c in true.items() if c >= kth + 2 * e)
+        assert all(true[q] >= kth - 2 * e for q in found)
     q = approx.approx_user_click_quantiles(spark, small).collect()
     assert all(r.q50 <= r.q90 <= r.q99 for r in q)
 
