@@ -51,10 +51,11 @@ def read_log_lines(spark: SparkSession, path: str, encoding: str = "utf-8", numb
     outside Spark's standard list need ``spark.sql.legacy.javaCharsets=true``.
 
     ``numbered`` adds ``source_file`` and ``line_no`` (1-based within each
-    file).  Text files carry no row index, so the position of each line is
-    taken at the scan from the file path, the start offset of the split and
-    the row's id within the split; lines are then numbered per file by a
-    window over that order.
+    file).  Text files carry no row index, so each line's position is taken
+    at the scan: the file, the start offset of its split, and its order
+    within the split.  Lines are numbered within each split, and each split
+    adds the line counts of the splits before it in the same file, so a very
+    large file is numbered by as many tasks as it has splits.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -70,9 +71,9 @@ def read_log_lines(spark: SparkSession, path: str, encoding: str = "utf-8", numb
         F.monotonically_increasing_id().alias("_pos"),
         "value",
     )
-    w = Window.partitionBy("source_file").orderBy("_block", "_pos")
-    return df.select(
-        "source_file",
-        F.row_number().over(w).cast("bigint").alias("line_no"),
-        "value",
-    )
+    local = df.withColumn("_k", F.row_number().over(Window.partitionBy("source_file", "_block").orderBy("_pos")))
+    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    return local.join(offsets, ["source_file", "_block"]).select(
+        "source_file", (F.col("_off") + F.col("_k")).cast("bigint").alias("line_no"), "value")

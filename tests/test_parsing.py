@@ -134,3 +134,23 @@ def test_read_text_files_numbers_lines_per_file(spark, tmp_path):
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     row = read_log_lines(spark, str(folder / "b.log"), encoding="GBK").first()
     assert "[天气]" in row.value
+
+
+def test_line_numbers_survive_many_splits(spark, tmp_path):
+    from clickscope.sources.tables import read_log_lines
+
+    folder = tmp_path / "dt=2026-11-03"
+    folder.mkdir()
+    lines = [f"00:00:{i % 60:02d}\t{i}\t[q{i}]\t1 1\tsite{i}.com/p" for i in range(2000)]
+    (folder / "big.log").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    (folder / "small.log").write_text("a\nb\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_log_lines(spark, str(folder), numbered=True)
+        got = {(r.source_file.rsplit("/", 1)[1], r.line_no): r.value for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 2002
+    assert all(got[("big.log", i + 1)] == v for i, v in enumerate(lines))
+    assert got[("small.log", 1)] == "a" and got[("small.log", 2)] == "b"
