@@ -110,14 +110,14 @@ def replace_log_days(spark: SparkSession, lines: DataFrame, stored: str,
     """Reload chosen days: overwrite only their partitions with freshly parsed lines.
 
     Lines of other days are ignored and other days' partitions are not
-    touched.  The day of a line comes from its file path, so the filter prunes
-    before parsing.
+    touched; a chosen day without any accepted line ends up empty.  The day
+    of a line comes from its file path, so the filter prunes before parsing.
     """
     days = days or [datetime.date(2026, 11, 2)]
     days = [datetime.date.fromisoformat(d) if isinstance(d, str) else d for d in days]
     chosen = lines.where(date_from_path(F.col("source_file")).isin(days))
     sinks.log_task(spark, run_log_path(spark), "Started", f"reload {stored} {','.join(map(str, days))}")
     sinks.quarantine(chosen, quarantine_path(spark, "reload"))
-    sinks.replace_days(sinks.to_stored_rows(parse_log(chosen)), stored)
+    sinks.replace_days(sinks.to_stored_rows(parse_log(chosen)), stored, days)
     sinks.log_task(spark, run_log_path(spark), "Ended", f"reload {stored} {','.join(map(str, days))}")
     return read_log_table(spark, stored)

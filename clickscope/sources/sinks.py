@@ -40,10 +40,32 @@ def append_log_table(log: DataFrame, target: str) -> None:
     write_stored(log, target, "append")
 
 
-def replace_days(rows: DataFrame, target: str) -> None:
-    """Overwrite only the day partitions present in ``rows``; other days stay as they are."""
+def replace_days(rows: DataFrame, target: str, days: list | None = None) -> None:
+    """Overwrite the day partitions of ``rows``; other days stay as they are.
+
+    With ``days``, a chosen day that has no new row is emptied too: its
+    partition is overwritten with nothing through a static-partition insert
+    into a temporary table over ``target``.
+    """
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("log_date").parquet(target))
+    if not days:
+        return
+    present = {r[0] for r in rows.select("log_date").distinct().limit(len(days) + 1).collect()}
+    absent = [d for d in days if d not in present]
+    if not absent:
+        return
+    spark = rows.sparkSession
+    name = f"clickscope_stored_{uuid.uuid4().hex}"
+    spark.catalog.createTable(name, path=target, source="parquet")
+    try:
+        cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                         for f in spark.table(name).schema.fields if f.name != "log_date")
+        for d in absent:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (log_date = DATE'{d.isoformat()}') "
+                      f"SELECT {cols} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def quarantine(lines: DataFrame, target: str) -> None:

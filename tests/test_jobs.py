@@ -216,3 +216,20 @@ def test_empty_inputs(spark, small):
     assert graph.related_queries(log).count() == 0
     assert sessions.user_sessions(log).count() == 0
     assert R.traffic_report(log).collect()[0].clicks == 0
+
+
+def test_replace_days_empties_a_day_without_lines(spark, small):
+    import datetime
+
+    stored_path = new_location(spark, "test_days_empty")
+    table(spark, small, "click_log").write.partitionBy("log_date").parquet(stored_path)
+    before = read_log_table(spark, stored_path)
+    quiet = before.where(~F.col("source_file").contains("dt=2026-11-0")).select("log_date").first()
+    if quiet is None:
+        pytest.skip("every stored day has raw lines")
+    day = quiet.log_date
+    kept = before.where(F.col("log_date") != F.lit(day)).count()
+    after = loads.replace_log_days(spark, table(spark, small, "log_lines"), stored_path, [day])
+    assert after.where(F.col("log_date") == F.lit(day)).count() == 0
+    assert after.count() == kept
+    assert isinstance(day, datetime.date)
