@@ -13,17 +13,21 @@ def related_queries(log: DataFrame, max_user_queries: int = 1000, k: int = 5, mi
 
     Users with more than ``max_user_queries`` distinct queries (crawler-like)
     are left out entirely.  Because of that rule each remaining user adds at
-    most ``max_user_queries``² query pairs, so the self-join on the user is
-    bounded per user; pair counts are combined before the shuffle.
+    most ``max_user_queries``²/2 query pairs, so the self-join on the user is
+    bounded per user; pair counts are combined per task before the shuffle.
     """
     uq = log.select("user_id", "query").distinct()
     heavy = uq.groupBy("user_id").agg(F.count(F.lit(1)).alias("nq")).where(F.col("nq") > max_user_queries)
     uq = uq.join(heavy.select("user_id"), "user_id", "left_anti")
     a = uq.select("user_id", F.col("query").alias("query"))
     b = uq.select("user_id", F.col("query").alias("related"))
-    pairs = a.join(b, "user_id").where(F.col("query") != F.col("related"))
-    shared = pairs.groupBy("query", "related").agg(F.count(F.lit(1)).alias("shared_users")).where(
+    # Each unordered pair is counted once (query < related), then mirrored: the
+    # relation is symmetric, so this halves the pairs a user contributes.
+    pairs = a.join(b, "user_id").where(F.col("query") < F.col("related"))
+    half = pairs.groupBy("query", "related").agg(F.count(F.lit(1)).alias("shared_users")).where(
         F.col("shared_users") >= min_shared)
+    shared = half.unionByName(half.select(F.col("related").alias("query"), F.col("query").alias("related"),
+                                          "shared_users"))
     w = Window.partitionBy("query").orderBy(F.col("shared_users").desc(), F.col("related"))
     return shared.withColumn("position", F.row_number().over(w).cast("int")).where(
         F.col("position") <= k).select("query", "position", "related", "shared_users")
