@@ -18,6 +18,7 @@ def _fields(df):
             for r in df.orderBy("line_no").collect()]
 
 
+# Made-up log lines for the test, some deliberately damaged.
 LINES = [
     "00:00:01\t007\t[天气]\t1\t2\ta.com/x",
     "00:00:01\t007\t[天气]\t1 2\ta.com/x\t",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from clickscope.operators import requests as RQ
 from clickscope.operators.search import search
 
+# Made-up requests and clicks for the test, including malformed requests.
 REQUESTS = [
     ("00:00:00|00:00:02+++", "00:00:00", "00:00:02", [], [], [], True),
     ("+07|07||08++", None, None, ["07", "08"], [], [], True),

@@ -2,6 +2,7 @@
 
 from clickscope.operators import runlog as RL
 
+# A made-up run log for the test, with deliberately damaged lines.
 LOG = [
     "[2024-01-01 08:00:00] Task Started: load",
     "[2024-01-01 08:00:03] Task Ended: load",
