@@ -41,3 +41,16 @@ def test_batch_plans_have_no_python(spark, data_root):
                insights.user_sessions(spark, d), runs.task_runs(spark, d), lookups.click_sites(spark, d)]:
         p = plan(df)
         assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_ordered_work_is_range_split(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    for df in [runs.task_runs(spark, d), insights.query_reformulations(spark, d)]:
+        assert "rangepartitioning" in plan(df).lower()
+
+
+def test_heavy_hitters_shuffle_summaries_only(spark, data_root):
+    from clickscope.plans import approx
+
+    p = plan(approx.approx_top_queries(spark, os.path.join(data_root, "sf0.001")))
+    assert "MapInPandas" in p and "TakeOrderedAndProject" in p
