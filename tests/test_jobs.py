@@ -233,3 +233,17 @@ def test_replace_days_empties_a_day_without_lines(spark, small):
     assert after.where(F.col("log_date") == F.lit(day)).count() == 0
     assert after.count() == kept
     assert isinstance(day, datetime.date)
+
+
+def test_raw_and_stored_searches_agree(spark, small):
+    from clickscope.operators.search import search
+
+    stored = loads.load_click_files(spark, small, new_location(spark, "test_agree"))
+    raw = parsed_lines(spark, small)
+    crit = dict(start="06:00:00", end="22:00:00", users=["1", "77"], keywords=["a", "["], urls=["com"])
+
+    def keys(df):
+        return sorted((r.source_file, r.line_no) for r in search(df, **crit).select("source_file", "line_no").collect())
+
+    got = keys(stored)
+    assert got and got == keys(raw)
