@@ -33,14 +33,19 @@ def _balanced_or(preds: list[Column]) -> Column:
     return preds[0]
 
 
+def lower_each(text: Column) -> Column:
+    """Lower case of each character on its own; ``lower`` alone writes a capital sigma by its place in the word."""
+    return F.lower(F.translate(text, "Σ", "σ"))
+
+
 def contains_any(field: Column, terms: Iterable[str] | None, ignore_case: bool = False) -> Column | None:
     """``field`` contains at least one term; None when there is no term (no constraint)."""
     terms = clean_terms(terms)
     if not terms:
         return None
     if ignore_case:
-        low = F.lower(field)
-        preds = [low.contains(F.lower(F.lit(t))) for t in terms]
+        low = lower_each(field)
+        preds = [low.contains(lower_each(F.lit(t))) for t in terms]
     else:
         preds = [field.contains(t) for t in terms]
     return _balanced_or(preds)

@@ -22,8 +22,7 @@ def _persisted(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def position_bias_model(log: DataFrame, suffixes=None, iterations: int = 10, max_rank: int = 100,
-                        tol: float = 1e-6) -> DataFrame:
+def position_bias_model(log: DataFrame, suffixes=None, iterations: int = 10, tol: float = 1e-6) -> DataFrame:
     """Fit a position-based click model: clicks(q, s, r) ≈ attractiveness(q, s) × propensity(r).
 
     The log has clicks but no impressions, so the model is fitted on the cells
@@ -34,43 +33,35 @@ def position_bias_model(log: DataFrame, suffixes=None, iterations: int = 10, max
     * attractiveness(q, s) = clicks of the pair / sum of propensities of its cells
     * propensity(r) = clicks at rank r / sum of attractiveness of the pairs clicked there
 
-    Ranks outside 1..``max_rank`` and null ranks are left out, so the
-    propensities are at most ``max_rank`` numbers; they travel to the tasks as
-    a literal map, and each round is one pass over the (query, site, rank)
-    cells.  ``propensity`` is scaled so rank 1 is 1.
+    Every rank from 1 counts.  The factors per rank are a table that is joined
+    to the cells, and each round is one pass over the (query, site, rank)
+    cells.  ``propensity`` is scaled so that the lowest rank clicked is 1.
 
     Returns one row per cell: observed clicks, the fitted attractiveness and
     propensity and the expected clicks.
     """
-    cells = (
-        log.where(F.col("result_rank").between(1, max_rank))
+    cells = _persisted(
+        log.where(F.col("result_rank") >= 1)
         .select("query", site_column(suffixes).alias("site"), "result_rank")
-        .groupBy("query", "site", "result_rank").agg(F.count(F.lit(1)).alias("clicks"))
-    )
-    cells = _persisted(cells, "pbm_cells")
+        .groupBy("query", "site", "result_rank").agg(F.count(F.lit(1)).alias("clicks")), "pbm_cells")
     pair = Window.partitionBy("query", "site")
-    theta = {r.result_rank: 1.0 for r in cells.select("result_rank").distinct().collect()}
-
-    def with_alpha(th):
-        if not th:
-            return cells.select("*", F.lit(None).cast("double").alias("propensity"),
-                                F.lit(None).cast("double").alias("attractiveness"))
-        lookup = F.create_map(*[x for k, v in sorted(th.items()) for x in (F.lit(k), F.lit(float(v)))])
-        prop = lookup[F.col("result_rank")]
-        return cells.select("*", prop.alias("propensity"),
-                            (F.sum("clicks").over(pair) / F.sum(prop).over(pair)).alias("attractiveness"))
-
-    for _ in range(iterations if theta else 0):
-        rows = (with_alpha(theta).groupBy("result_rank")
-                .agg((F.sum("clicks") / F.sum("attractiveness")).alias("p")).collect())
-        new = {r.result_rank: r.p for r in rows}
-        first = new.get(min(new)) or 1.0
-        new = {k: v / first for k, v in new.items()}
-        delta = max(abs(new[k] - theta.get(k, 0.0)) for k in new)
-        theta = new
-        if delta < tol:
+
+    def with_attractiveness(ranks: DataFrame) -> DataFrame:
+        return cells.join(ranks, "result_rank").select(
+            "query", "site", "result_rank", "clicks", "propensity",
+            (F.sum("clicks").over(pair) / F.sum("propensity").over(pair)).alias("attractiveness"))
+
+    ranks = cells.select("result_rank").distinct().withColumn("propensity", F.lit(1.0))
+    for _ in range(iterations):
+        fitted = _persisted(with_attractiveness(ranks).groupBy("result_rank").agg(
+            (F.sum("clicks") / F.sum("attractiveness")).alias("fitted"), F.first("propensity").alias("old")), "pbm_ranks")
+        first = fitted.agg(F.min_by("fitted", "result_rank")).first()[0]
+        if first is None:
+            break
+        ranks = fitted.select("result_rank", (F.col("fitted") / first).alias("propensity"))
+        if fitted.agg(F.max(F.abs(F.col("fitted") / first - F.col("old")))).first()[0] < tol:
             break
-    return with_alpha(theta).select(
+    return with_attractiveness(ranks).select(
         "query", "site", "result_rank", "clicks", "attractiveness", "propensity",
         (F.col("attractiveness") * F.col("propensity")).alias("expected_clicks"))
 

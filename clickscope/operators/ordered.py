@@ -2,48 +2,38 @@
 
 ``lead``/``lag`` over a window partitioned by the key put every row of a key
 in one task; a key holding a third of all rows would make one task do a third
-of the work.  Here the rows are range-partitioned on (key, order), so a hot
-key is cut into contiguous chunks over several partitions.  Neighbours are
-found inside each chunk by a window over (key, chunk); the first and last row
-of every chunk, at most one pair per partition and key, then link each chunk
-to the chunks before and after it.
+of the work.  Here each key's order is cut into chunks by the rows' own values
+(a block of line numbers, a minute of the day), so a row's chunk never depends
+on how the data is partitioned.  Neighbours are found inside each chunk; the
+first and last row of every chunk then link it to the chunks before and after.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_neighbours(df: DataFrame, keys: list[str], order: str, cols: list[str],
-                    partitions: int | None = None) -> DataFrame:
+def with_neighbours(df: DataFrame, keys: list[str], order: str, cols: list[str], chunk: Column) -> DataFrame:
     """Add ``next_<c>`` and ``prev_<c>`` for each column ``c`` of ``cols``.
 
     The neighbours are the rows of the same ``keys`` just after and just
     before in ``order`` (which must be unique within a key); null at the ends.
+    ``chunk`` must never fall as ``order`` grows.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, order).withColumn("_chunk", F.spark_partition_id())
+    rows = df.withColumn("_chunk", chunk)
     w = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    inner = ranged.select(
-        "*",
-        *[F.lead(c).over(w).alias("_n_" + c) for c in cols],
-        *[F.lag(c).over(w).alias("_p_" + c) for c in cols],
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-        F.lag(F.lit(1)).over(w).isNull().alias("_first"),
-    )
-    row = F.struct(order, *cols)
-    ends = ranged.groupBy(*keys, "_chunk").agg(F.min_by(row, order).alias("_head"),
-                                               F.max_by(row, order).alias("_tail"))
+    row = F.struct(*cols)
+    inner = rows.select("*", F.lead(row).over(w).alias("_next"), F.lag(row).over(w).alias("_prev"))
+    ends = rows.groupBy(*keys, "_chunk").agg(F.min_by(row, order).alias("_head"), F.max_by(row, order).alias("_tail"))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
-    links = ends.select(*keys, "_chunk", F.lead("_head").over(wc).alias("_next_head"),
-                        F.lag("_tail").over(wc).alias("_prev_tail"))
-    joined = inner.join(links, [*keys, "_chunk"], "left")
-    out = joined.select(
+    links = ends.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
+                        F.lead("_head").over(wc).alias("_next_head"), F.lag("_tail").over(wc).alias("_prev_tail"))
+    same = F.col("_chunk") == F.col("_k_chunk")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    return inner.join(links, same, "left").select(
         *df.columns,
-        *[F.when(F.col("_last"), F.col("_next_head")[c]).otherwise(F.col("_n_" + c)).alias("next_" + c)
-          for c in cols],
-        *[F.when(F.col("_first"), F.col("_prev_tail")[c]).otherwise(F.col("_p_" + c)).alias("prev_" + c)
-          for c in cols],
+        *[F.coalesce("_next", "_next_head")[c].alias(f"next_{c}") for c in cols],
+        *[F.coalesce("_prev", "_prev_tail")[c].alias(f"prev_{c}") for c in cols],
     )
-    return out

@@ -18,6 +18,9 @@ from clickscope.operators.ordered import with_neighbours
 
 STAMPED = r"(?s)^\[([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\] (.*)\z"
 
+# Lines of a log that are looked at together when a task's next event is sought.
+CHUNK_LINES = 10_000
+
 RUN_COLUMNS = ["host", "task", "line_no", "started_at", "ended_at", "seconds", "status", "message"]
 
 
@@ -71,6 +74,12 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
     )
 
 
+def clock_reading(ts):
+    """Seconds that a zone-free time shows since 1970; no session zone and no clock change alters them."""
+    return (F.unix_date(ts.cast("date")).cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+            + F.second(ts))
+
+
 def task_runs(events: DataFrame, keys=("host",)) -> DataFrame:
     """One row per start (and per failure without a start) with its end, duration and status.
 
@@ -82,7 +91,8 @@ def task_runs(events: DataFrame, keys=("host",)) -> DataFrame:
     keys = [k for k in keys if k in events.columns]
     ev = events.where(F.col("kind").isin("started", "ended", "failed")).select(
         *keys, "task", "line_no", "ts", "kind", "message")
-    ev = with_neighbours(ev, [*keys, "task"], "line_no", ["kind", "ts", "message"])
+    ev = with_neighbours(ev, [*keys, "task"], "line_no", ["kind", "ts", "message"],
+                         chunk=F.floor(F.col("line_no") / CHUNK_LINES))
     starts = ev.where(F.col("kind") == "started").select(
         *keys, "task", "line_no",
         F.col("ts").alias("started_at"),
@@ -103,7 +113,7 @@ def task_runs(events: DataFrame, keys=("host",)) -> DataFrame:
     )
     seconds = F.when(
         F.col("started_at").isNotNull() & F.col("ended_at").isNotNull(),
-        F.unix_seconds(F.col("ended_at").cast("timestamp")) - F.unix_seconds(F.col("started_at").cast("timestamp")),
+        clock_reading(F.col("ended_at")) - clock_reading(F.col("started_at")),
     )
     return starts.unionByName(orphans).select(
         *keys, "task", "line_no", "started_at", "ended_at", seconds.cast("bigint").alias("seconds"), "status",

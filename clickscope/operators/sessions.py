@@ -45,7 +45,7 @@ def query_reformulations(log: DataFrame, gap: int = 1800, k: int = 5) -> DataFra
 
     Per day and user, clicks are ordered by time (then file and line); a
     reformulation is a click whose next click has a different query within
-    ``gap`` seconds.  Consecutive clicks are found with the range-split
+    ``gap`` seconds.  Consecutive clicks are found with the chunked
     neighbours, so a crawler's clicks are spread over partitions.  Output: the
     ``k`` most frequent next queries of each query, with their count and their
     share of all its reformulations.
@@ -56,7 +56,7 @@ def query_reformulations(log: DataFrame, gap: int = 1800, k: int = 5) -> DataFra
         "log_date", "user_id", "query",
         F.struct("visit_time", "source_file", "line_no").alias("_at"),
         clock_seconds(F.col("visit_time")).alias("_s"))
-    pairs = with_neighbours(rows, ["log_date", "user_id"], "_at", ["query", "_s"])
+    pairs = with_neighbours(rows, ["log_date", "user_id"], "_at", ["query", "_s"], chunk=F.floor(F.col("_s") / 60))
     moves = pairs.where((F.col("next_query") != F.col("query")) & (F.col("next__s") - F.col("_s") <= gap))
     counts = moves.groupBy("query", F.col("next_query")).agg(F.count(F.lit(1)).alias("times"))
     totals = counts.groupBy("query").agg(F.sum("times").alias("_all"))

@@ -70,15 +70,16 @@ def resume_stopped_load(spark: SparkSession, lines: DataFrame, stored: str,
     """
     run_log = run_log_path(spark)
     if run_log_lines is not None:
-        stopped = stopped_loads(run_log_lines)
-        sinks.log_tasks(stopped.select(F.concat(F.lit("resume load "), F.col("source_file")).alias("task")),
-                        run_log, "Started")
+        resumed = stopped_loads(run_log_lines).select(F.concat(F.lit("resume load "), F.col("source_file")).alias("task"))
+        sinks.log_tasks(resumed, run_log, "Started")
     stored_keys = read_log_table(spark, stored).select("source_file", "line_no").where(
         F.col("source_file").isNotNull() & F.col("line_no").isNotNull())
     missing = lines.join(stored_keys, ["source_file", "line_no"], "left_anti")
     # The stored files are listed when the plan is made, so the appended files are not read back.
     sinks.load_lines(spark, missing, stored, "append", quarantine_path(spark, "resume"), run_log,
                      task=f"resume {stored}")
+    if run_log_lines is not None:
+        sinks.log_tasks(resumed, run_log, "Ended")
     return read_log_table(spark, stored)
 
 
@@ -113,7 +114,7 @@ def replace_log_days(spark: SparkSession, lines: DataFrame, stored: str,
     touched; a chosen day without any accepted line ends up empty.  The day
     of a line comes from its file path, so the filter prunes before parsing.
     """
-    days = days or [datetime.date(2026, 11, 2)]
+    days = [datetime.date(2026, 11, 2)] if days is None else days
     days = [datetime.date.fromisoformat(d) if isinstance(d, str) else d for d in days]
     chosen = lines.where(date_from_path(F.col("source_file")).isin(days))
     sinks.log_task(spark, run_log_path(spark), "Started", f"reload {stored} {','.join(map(str, days))}")

@@ -123,10 +123,13 @@ COMBINED = dict(start="12:00:00", end="18:00:00", users=["1", "77"], keywords=["
 
 
 def combined_search(spark: SparkSession, data_dir: str, **criteria) -> DataFrame:
-    """Stored clicks meeting every given criterion at once, uncapped."""
-    c = criteria or COMBINED
-    return _hits(S.search(click_log(spark, data_dir), c.get("start"), c.get("end"), c.get("users"),
-                          c.get("keywords"), c.get("urls")))
+    """Stored clicks meeting every given criterion at once, uncapped.
+
+    ``criteria`` are those of :func:`clickscope.operators.search.search`:
+    ``start``, ``end``, ``users``, ``keywords``, ``urls``, and ``rank`` and
+    ``click_order`` as inclusive ranges.
+    """
+    return _hits(S.search(click_log(spark, data_dir), **(criteria or COMBINED)))
 
 
 COMBINED_SEARCH_SQL = HITS_SQL + """ WHERE visit_time >= '12:00:00' AND visit_time <= '18:00:00'
@@ -137,9 +140,7 @@ COMBINED_SEARCH_SQL = HITS_SQL + """ WHERE visit_time >= '12:00:00' AND visit_ti
 
 def combined_search_ignore_case(spark: SparkSession, data_dir: str, **criteria) -> DataFrame:
     """The combined search with user, keyword and URL terms matched regardless of case."""
-    c = criteria or COMBINED
-    return _hits(S.search(click_log(spark, data_dir), c.get("start"), c.get("end"), c.get("users"),
-                          c.get("keywords"), c.get("urls"), ignore_case=True))
+    return _hits(S.search(click_log(spark, data_dir), **(criteria or COMBINED), ignore_case=True))
 
 
 COMBINED_SEARCH_IGNORE_CASE_SQL = HITS_SQL + """ WHERE visit_time >= '12:00:00' AND visit_time <= '18:00:00'

@@ -57,10 +57,12 @@ def from_cells(cells: DataFrame) -> DataFrame:
 def write_cells(cells: DataFrame, path: str) -> None:
     """Write cells as tab-separated text files with a header, quoted where needed."""
     (cells.write.mode("overwrite").option("sep", "\t").option("header", True).option("quoteAll", True)
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_cells(spark, path: str) -> DataFrame:
     return (spark.read.schema("row_key string, family string, qualifier string, value string")
             .option("sep", "\t").option("header", True).option("escape", '"').option("multiLine", True)
-            .csv(path))
+            .option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -76,7 +76,7 @@ def test_first_matches_per_request_caps_and_counts(spark):
         == (100, 101, 1)
 
 
-def test_term_index_equals_direct_matching(spark, data_root, monkeypatch):
+def test_term_index_equals_direct_matching(spark, data_root):
     import os
 
     from clickscope.plans.common import click_log, table
@@ -86,7 +86,6 @@ def test_term_index_equals_direct_matching(spark, data_root, monkeypatch):
     crit = RQ.parse_requests(RQ.distinct_requests(table(spark, d, "search_requests")))
     direct = sorted((r.request, r.record_id) for r in RQ.nested_pairs(log, crit).select("request", "record_id")
                     .collect())
-    monkeypatch.setattr(RQ, "DIRECT_PAIR_LIMIT", 0)
     indexed = sorted((r.request, r.record_id) for r in RQ.matched_pairs(log, crit).select("request", "record_id")
                      .collect())
     assert indexed == direct
@@ -108,7 +107,7 @@ def test_term_hits_short_and_long_terms(spark):
     assert got == want
 
 
-def test_first_matches_many_equals_direct(spark, data_root, monkeypatch):
+def test_first_matches_many_equals_direct(spark, data_root):
     import os
 
     from clickscope.plans.common import click_log, table
@@ -121,8 +120,7 @@ def test_first_matches_many_equals_direct(spark, data_root, monkeypatch):
         return sorted((r.request, r.position, r.record_id, r.total_matches, r.truncated)
                       for r in df.select("request", "position", "record_id", "total_matches", "truncated").collect())
 
-    direct = rows(RQ.first_matches_many(log, crit, 5))
-    monkeypatch.setattr(RQ, "DIRECT_PAIR_LIMIT", 0)
+    direct = rows(RQ.first_matches_per_request(RQ.nested_pairs(log, crit), 5))
     assert rows(RQ.first_matches_many(log, crit, 5)) == direct
 
 

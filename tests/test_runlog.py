@@ -66,7 +66,39 @@ def test_neighbours_across_chunks_match_window(spark):
     # A hot key holding most rows, spread over many range partitions.
     rows = [("hot", i, f"v{i}") for i in range(0, 3000, 3)] + [(f"k{i % 7}", i, f"w{i}") for i in range(1, 300, 2)]
     df = spark.createDataFrame(rows, "k string, o bigint, v string")
-    got = sorted(with_neighbours(df, ["k"], "o", ["v"], partitions=13).collect())
+    got = sorted(with_neighbours(df, ["k"], "o", ["v"], chunk=F.floor(F.col("o") / 50)).collect())
     w = Window.partitionBy("k").orderBy("o")
     want = sorted(df.select("*", F.lead("v").over(w).alias("next_v"), F.lag("v").over(w).alias("prev_v")).collect())
     assert got == want
+
+
+def test_neighbours_do_not_depend_on_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from clickscope.operators.ordered import with_neighbours
+
+    df = spark.range(200_000).select(F.when(F.col("id") % 3 > 0, "busy").alias("k"), F.col("id").alias("o"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = with_neighbours(df, ["k"], "o", ["o"], chunk=F.floor(F.col("o") / 10_000))
+        w = Window.partitionBy("k").orderBy("o")
+        want = df.select("*", F.lead("o").over(w).alias("next_o"), F.lag("o").over(w).alias("prev_o"))
+        assert got.exceptAll(want).isEmpty() and got.count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_duration_over_a_clock_change(spark):
+    # A made-up log of one task in the night when clocks in New York go forward.
+    from clickscope.operators.runlog import parse_run_log, task_runs
+
+    lines = spark.createDataFrame(
+        [("h", 1, "[2026-03-08 01:00:00] Task Started: t"), ("h", 2, "[2026-03-08 04:00:00] Task Ended: t")],
+        "host string, line_no bigint, value string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r.seconds for r in task_runs(parse_run_log(lines)).collect()] == [3 * 3600]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
