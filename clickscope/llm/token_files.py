@@ -21,7 +21,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -45,7 +44,9 @@ SAMPLE_BYTES = 8_192
 LEVEL = 3
 BLOCK_BYTES = 4 << 20
 BLOCK_DOCUMENTS = 4_096
-KEPT_CHUNKS = 1_000_000
+KEPT_CHUNKS = 400_000
+# Texts whose new words are encoded in one call.
+TOGETHER = 200
 MARKS = b".,;:!?#$%&*|)"
 
 BLOCKS = (
@@ -64,37 +65,56 @@ class ChunkIds(dict):
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        self.encode = Tokenizer.from_str(tokenizer).encode
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.ends[i] = token.endswith("</w>")
+
+    def learn(self, chunks: set[bytes]) -> None:
+        """Encode the new plain words of ``chunks`` in one call; each ends with an id that closes a word."""
+        if len(self) + len(chunks) > KEPT_CHUNKS:
+            self.clear()
+        words = {chunk.rstrip(MARKS).lower() for chunk in chunks if b"<|" not in chunk} - self.keys()
+        words = [w for w in words if w.isalpha() or w.decode().isalpha()]
+        if words:
+            ids = self.encode(b" ".join(words))
+            stops = np.flatnonzero(self.ends[ids]) + 1
+            if len(stops) == len(words):
+                joined = ids.tobytes()
+                self.update(zip(words, (joined[4 * i:4 * j] for i, j in zip([0, *stops[:-1]], stops, strict=True)), strict=True))
 
     def __missing__(self, chunk: bytes) -> bytes:
-        if len(self) >= KEPT_CHUNKS:
-            self.clear()
         word = chunk.rstrip(MARKS)
         if b"<|" in chunk:
-            value = self.ids(chunk)
-        elif word != chunk and word[-1:].isalnum():
+            value = self.one(chunk)
+        elif word != chunk and (word[-1:].isalnum() or word.decode()[-1:].isalpha()):
             value = self[word] + self[chunk[len(word):]]
         elif chunk != (small := chunk.lower()):
             value = self[small]
         else:
-            value = self.ids(chunk)
+            value = self.one(chunk)
         self[chunk] = value
         return value
 
-    def ids(self, chunk: bytes) -> bytes:
-        return np.array(self.encode(chunk.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
-
+    def encode(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, dtype="<u4")
 
-@cache
-def chunk_ids(tokenizer: str) -> ChunkIds:
-    """Shared by the tasks that run one after another in the same Python worker."""
-    return ChunkIds(tokenizer)
+    def one(self, chunk: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 def serializer(tokenizer: str, end: int = END):
-    """The function that turns a text (UTF-8 bytes) into its serialized ids, the end id last."""
-    known, last = chunk_ids(tokenizer), np.array([end], dtype="<u4").tobytes()
-    return lambda text: b"".join([*map(known.__getitem__, (text or b"").split()), last])
+    """The function that turns texts (UTF-8 bytes) into their serialized ids, each with the end id last."""
+    known, last = ChunkIds(tokenizer), np.array([end], dtype="<u4").tobytes()
+
+    def each(texts: list[bytes | None]) -> Iterator[bytes]:
+        for i in range(0, len(texts), TOGETHER):
+            split = [(text or b"").split() for text in texts[i:i + TOGETHER]]
+            known.learn(set().union(*split) - known.keys())
+            for chunks in split:
+                yield b"".join([*map(known.__getitem__, chunks), last])
+
+    return each
 
 
 def train_dictionary(documents: DataFrame, tokenizer: str) -> bytes:
@@ -108,7 +128,7 @@ def train_dictionary(documents: DataFrame, tokenizer: str) -> bytes:
         serialize = serializer(tokenizer)
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"ids": [
-                serialize(text)[:SAMPLE_BYTES] for text in batch.column(0).to_pylist()]})
+                ids[:SAMPLE_BYTES] for ids in serialize(batch.column(0).to_pylist())]})
 
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).distinct()
     texts = documents.join(F.broadcast(chosen), "doc_id").select(F.substring("text", 1, SAMPLE_BYTES).cast("binary").alias("text"))
@@ -156,8 +176,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str) -> None:
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = serialize(text)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), serialize(batch.column(1).to_pylist()), strict=True):
                 docs.append(doc_id)
                 counts.append(len(ids) // 4)
                 frames.append(compress(ids))
