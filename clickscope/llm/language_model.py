@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ END = b"\n"  # no word holds white space
 ADD = 0.1
 FREQUENT = 200_000
 PENDING = 1_000_000
+# Texts whose words are looked up together.
+TOGETHER = 200
 
 SEGMENTS = 64
 MAX_BYTES = 64 << 20
@@ -208,26 +211,35 @@ def score_texts(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, (common, filled) = Hashes(), model.value
         for batch in batches:
-            out = []
-            for text in batch.column(1).to_pylist():
-                text_tokens = tokens(text)
-                words = np.array([*map(known.__getitem__, text_tokens)], dtype=np.uint64)
-                n = np.array([common.get(w, 0) for w in text_tokens])
-                rare = Counter(w for w, c in zip(text_tokens, n.tolist(), strict=True) if not c)
-                single = read_counts(filled, words)
+            out, texts = [], batch.column(1).to_pylist()
+            for i in range(0, len(texts), TOGETHER):
+                split = [tokens(text) for text in texts[i:i + TOGETHER]]
+                sizes = [*map(len, split)]
+                starts = np.cumsum([0, *sizes[:-1]])
+                # Each text ends with the end token, which is what the next one's first word follows.
+                joined = [*chain.from_iterable(split)]
+                words = np.fromiter(map(known.__getitem__, joined), dtype=np.uint64, count=len(joined))
+                n = np.fromiter((common.get(w, 0) for w in joined), dtype=np.int64, count=len(joined))
+                distinct_words, at = np.unique(words, return_inverse=True)
+                single = read_counts(filled, distinct_words)[at]
                 pair = read_counts(filled, pair_grams(words))
-                before = np.concatenate([read_counts(filled, known_end), single[:-1]])
-                chance = (single + ADD) / spread
-                chance = (np.minimum(pair, before) + PRIOR * chance) / (before + PRIOR)
-                out.append((len(words), int((n > 0).sum()), float(np.log10((n[n > 0] + ADD) / spread).sum()),
-                            float(np.log10(chance).sum()), [{"word": w, "times": k} for w, k in rare.items()]))
+                before = np.concatenate([read_counts(filled, end), single[:-1]])
+                chance = (np.minimum(pair, before) + PRIOR * (single + ADD) / spread) / (before + PRIOR)
+                exact = np.where(n > 0, np.log10((n + ADD) / spread), 0.0)
+                rare: list[Counter] = [Counter() for _ in split]
+                unseen = np.flatnonzero(n == 0)
+                for k, place in zip((np.searchsorted(starts, unseen, "right") - 1).tolist(), unseen.tolist(), strict=True):
+                    rare[k][joined[place]] += 1
+                out += zip(sizes, np.add.reduceat(n > 0, starts, dtype=np.int64).tolist(), np.add.reduceat(exact, starts).tolist(),
+                           np.add.reduceat(np.log10(chance), starts).tolist(),
+                           [[{"word": w, "times": t} for w, t in r.items()] for r in rare], strict=True)
             columns = list(zip(*out, strict=True)) or [()] * 5
             types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_type)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]],
                 names=["doc_id", "held_out", "n_tokens", "n_common", "common", "score", "rare"])
 
-    known_end = np.array([xxhash.xxh3_64_intdigest(END)], dtype=np.uint64)
+    end = np.array([xxhash.xxh3_64_intdigest(END)], dtype=np.uint64)
     rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
     doc_type = documents.schema["doc_id"].dataType.simpleString()
     scored = stored(rows.select("doc_id", "text", "held_out").mapInArrow(
