@@ -101,14 +101,20 @@ def train(examples: DataFrame, bits: int = BITS, rounds: int = ROUNDS, parts: in
                     rows.append((*features(text), label))
             if rows:
                 order = np.random.default_rng(0).permutation(len(rows))
-                z, n = start.value.copy()
-                learn([rows[i] for i in order], z, n, PASSES)
-                yield pa.RecordBatch.from_pydict({"rows": [len(rows)], "z": [z.tobytes()], "n": [n.tobytes()]})
-
-        learned = examples.mapInArrow(run, "rows bigint, z binary, n binary").collect()  # a row for each part
-        if learned:
-            total = sum(r["rows"] for r in learned)
-            state = sum(r["rows"] / total * np.array([np.frombuffer(r["z"]), np.frombuffer(r["n"])]) for r in learned)
+                state = start.value.copy()
+                learn([rows[i] for i in order], *state, PASSES)
+                change = len(rows) * (state - start.value)
+                index = np.flatnonzero(change.any(axis=0))
+                # The row with index -1 counts the examples.
+                yield pa.RecordBatch.from_pydict({
+                    "index": np.append(index, -1), "z": np.append(change[0, index], len(rows)), "n": np.append(change[1, index], 0.0)})
+
+        changes = (examples.mapInArrow(run, "index bigint, z double, n double").groupBy("index")
+                   .agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow())  # a row for each weight at most
+        index, z, n = (changes.column(c).to_numpy() for c in ("index", "z", "n"))
+        if len(index):
+            state = state.copy()
+            state[:, index[index >= 0]] += np.stack([z, n])[:, index >= 0] / z[index < 0]
         start.destroy()
     return weights_of(*state)
 
