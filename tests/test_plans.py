@@ -43,10 +43,11 @@ def test_batch_plans_have_no_python(spark, data_root):
         assert "EvalPython" not in p and "PythonUDF" not in p
 
 
-def test_ordered_work_is_range_split(spark, data_root):
+def test_ordered_work_is_dealt_by_chunks_of_a_key(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     for df in [runs.task_runs(spark, d), insights.query_reformulations(spark, d)]:
-        assert "rangepartitioning" in plan(df).lower()
+        dealt = [line for line in plan(df).splitlines() if "hashpartitioning(" in line]
+        assert any("_chunk" in line for line in dealt)
 
 
 def test_heavy_hitters_shuffle_summaries_only(spark, data_root):
