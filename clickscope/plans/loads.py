@@ -26,7 +26,7 @@ LOADED_COLUMNS = [c for c in STORED_COLUMNS if c != "loaded_at"]
 
 
 def run_log_path(spark: SparkSession) -> str:
-    """The run log of load jobs: text files under the shared folder, appended by every job."""
+    """The run log of load jobs: a table under the shared folder, appended by every job."""
     return f"{shared_root(spark)}/clickscope/run_log"
 
 
@@ -51,35 +51,35 @@ def append_click_files(spark: SparkSession, lines: DataFrame, stored: str) -> Da
 
 
 def stopped_loads(run_log_lines: DataFrame) -> DataFrame:
-    """Files whose latest load run in the run log started and never ended."""
+    """``host`` and ``task`` of the loads whose latest run in the run log started and never ended."""
     runs = task_runs(parse_run_log(run_log_lines))
     loads = runs.where(F.col("task").startswith("load "))
     latest = loads.groupBy("host", "task").agg(F.max_by("status", "line_no").alias("status"))
-    return (latest.where(F.col("status") == "unfinished")
-            .select(F.substring(F.col("task"), 6, 1 << 30).alias("source_file")).distinct())
+    return latest.where(F.col("status") == "unfinished").select("host", "task")
 
 
 def resume_stopped_load(spark: SparkSession, lines: DataFrame, stored: str,
                         run_log_lines: DataFrame | None = None) -> DataFrame:
     """Add every accepted line whose (source_file, line_no) is not yet stored; rerunning adds nothing.
 
-    Loads that the run log shows as started and never ended are logged as
-    resumed.  Only the key columns of the stored table are read for the
+    Loads that the run log shows as started and never ended are logged as run
+    again, under their own host and name, so they no longer count as open.  Only the key columns of the stored table are read for the
     anti-join, and stored rows are never rewritten: the missing rows are
     appended as new files.
     """
     run_log = run_log_path(spark)
-    if run_log_lines is not None:
-        resumed = stopped_loads(run_log_lines).select(F.concat(F.lit("resume load "), F.col("source_file")).alias("task"))
-        sinks.log_tasks(resumed, run_log, "Started")
     stored_keys = read_log_table(spark, stored).select("source_file", "line_no").where(
         F.col("source_file").isNotNull() & F.col("line_no").isNotNull())
     missing = lines.join(stored_keys, ["source_file", "line_no"], "left_anti")
     # The stored files are listed when the plan is made, so the appended files are not read back.
-    sinks.load_lines(spark, missing, stored, "append", quarantine_path(spark, "resume"), run_log,
-                     task=f"resume {stored}")
+    tasks = sinks.one_task(spark, f"resume {stored}")
     if run_log_lines is not None:
-        sinks.log_tasks(resumed, run_log, "Ended")
+        # Written first: the lines logged from here on must not change which loads were stopped.
+        found = new_location(spark, "stopped_loads")
+        stopped_loads(run_log_lines).write.parquet(found)
+        tasks = tasks.unionByName(spark.read.parquet(found))
+    with sinks.logged(tasks, run_log):
+        sinks.load_lines(spark, missing, stored, "append", quarantine_path(spark, "resume"))
     return read_log_table(spark, stored)
 
 
@@ -117,8 +117,8 @@ def replace_log_days(spark: SparkSession, lines: DataFrame, stored: str,
     days = [datetime.date(2026, 11, 2)] if days is None else days
     days = [datetime.date.fromisoformat(d) if isinstance(d, str) else d for d in days]
     chosen = lines.where(date_from_path(F.col("source_file")).isin(days))
-    sinks.log_task(spark, run_log_path(spark), "Started", f"reload {stored} {','.join(map(str, days))}")
-    sinks.quarantine(chosen, quarantine_path(spark, "reload"))
-    sinks.replace_days(sinks.to_stored_rows(parse_log(chosen)), stored, days)
-    sinks.log_task(spark, run_log_path(spark), "Ended", f"reload {stored} {','.join(map(str, days))}")
+    task = sinks.one_task(spark, f"reload {stored} {','.join(map(str, days))}")
+    with sinks.logged(task, run_log_path(spark)):
+        sinks.quarantine(chosen, quarantine_path(spark, "reload"))
+        sinks.replace_days(sinks.to_stored_rows(parse_log(chosen)), stored, days)
     return read_log_table(spark, stored)

@@ -8,8 +8,12 @@ rows with different keys, as a document-store load does.
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import socket
+import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,21 +77,37 @@ def quarantine(lines: DataFrame, target: str) -> None:
     rejected_lines(lines).write.mode("append").parquet(target)
 
 
-def log_task(spark: SparkSession, run_log: str | None, event: str, task: str) -> None:
-    """Append one ``[YYYY-MM-DD HH:MM:SS] Task Started|Ended: task`` line to the run log."""
-    if not run_log:
-        return
-    stamp = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
-    spark.range(1).select(F.lit(f"[{stamp}] Task {event}: {task}").alias("value")).write.mode("append").text(run_log)
+def one_task(spark: SparkSession, task: str) -> DataFrame:
+    """``task`` of this machine, in the form :func:`logged` takes."""
+    return spark.range(1).select(F.lit(socket.gethostname()).alias("host"), F.lit(task).alias("task"))
+
+
+def _log(tasks: DataFrame, run_log: str, event: str, message: str = "") -> None:
+    now = datetime.datetime.now()
+    body = F.concat(F.lit(f"[{now:%Y-%m-%d %H:%M:%S}] {event}: "), F.col("task"), F.lit(message))
+    # Microseconds since 1970 number the lines, so all writers of a log continue one order.
+    number = F.lit(time.time_ns() // 1000) + F.monotonically_increasing_id()
+    tasks.coalesce(1).select("host", number.alias("line_no"), body.alias("value")).write.mode("append").parquet(run_log)
 
 
-def log_tasks(tasks, run_log: str | None, event: str) -> None:
-    """Append one run-log line per row of ``tasks`` (a ``task`` column), stamped now."""
+@contextlib.contextmanager
+def logged(tasks: DataFrame, run_log: str | None) -> Iterator[None]:
+    """Log the start of ``tasks`` (``host``, ``task``), then their end, or their failure if the work raises.
+
+    The run log is a table of ``host``, ``line_no`` and ``value``, which
+    :func:`clickscope.operators.runlog.parse_run_log` reads.
+    """
     if not run_log:
+        yield
         return
-    stamp = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
-    line = F.concat(F.lit(f"[{stamp}] Task {event}: "), F.col("task"))
-    tasks.select(line.alias("value")).coalesce(1).write.mode("append").text(run_log)
+    _log(tasks, run_log, "Task Started")
+    try:
+        yield
+    except Exception as error:
+        reason = (str(error).splitlines() or [""])[0]
+        _log(tasks, run_log, "ERROR: Task Failed", f" - {type(error).__name__}: {reason}")
+        raise
+    _log(tasks, run_log, "Task Ended")
 
 
 def load_lines(spark: SparkSession, lines: DataFrame, target: str, mode: str,
@@ -98,8 +118,7 @@ def load_lines(spark: SparkSession, lines: DataFrame, target: str, mode: str,
     The lines are parsed once per write; accepted plus quarantined lines equal
     the input.
     """
-    log_task(spark, run_log, "Started", task)
-    if quarantine_path:
-        quarantine(lines, quarantine_path)
-    write_stored(to_stored_rows(parse_log(lines)), target, mode)
-    log_task(spark, run_log, "Ended", task)
+    with logged(one_task(spark, task), run_log):
+        if quarantine_path:
+            quarantine(lines, quarantine_path)
+        write_stored(to_stored_rows(parse_log(lines)), target, mode)

@@ -159,12 +159,12 @@ def test_approximations_within_bounds(spark, small):
         assert abs(r.users_est - exact[r.log_date]) <= 0.05 * exact[r.log_date]
     true = {r.query: r.c for r in log.groupBy("query").agg(F.count(F.lit(1)).alias("c")).collect()}
     n = sum(true.values())
-    for counters in (1000, 20):
+    for tracked, slots in ((10_000, 16_384), (1000, 2048), (20, 32)):
         k = 10
-        e = n / (counters + 1)
-        top = A.approx_top_queries(log.repartition(4), k, counters).collect()
+        e = 3.5 * n / slots
+        top = A.approx_top_queries(log.repartition(4), k, tracked).collect()
         assert len(top) <= k
-        assert all(0 <= true[r.query] - r.est_clicks <= e for r in top)
+        assert all(0 <= r.est_clicks - true[r.query] <= e for r in top)
         kth = sorted(true.values(), reverse=True)[k - 1]
         found = {r.query for r in top}
         assert all(q in found for q, c in true.items() if c >= kth + 2 * e)

@@ -50,8 +50,8 @@ def test_ordered_work_is_dealt_by_chunks_of_a_key(spark, data_root):
         assert any("_chunk" in line for line in dealt)
 
 
-def test_heavy_hitters_shuffle_summaries_only(spark, data_root):
+def test_heavy_hitters_merge_summaries_only(spark, data_root):
     from clickscope.plans import approx
 
     p = plan(approx.approx_top_queries(spark, os.path.join(data_root, "sf0.001")))
-    assert "MapInPandas" in p and "TakeOrderedAndProject" in p
+    assert "partial_approx_top_k" in p and "Python" not in p and "Pandas" not in p

@@ -1,5 +1,7 @@
 """Run-log parsing and task runs on hand-written logs with damaged lines."""
 
+import pytest
+
 from clickscope.operators import runlog as RL
 
 # A made-up run log for the test, with deliberately damaged lines.
@@ -102,3 +104,23 @@ def test_duration_over_a_clock_change(spark):
         assert [r.seconds for r in task_runs(parse_run_log(lines)).collect()] == [3 * 3600]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_own_log_shows_failed_and_resumed_tasks(spark):
+    from clickscope.operators.runlog import parse_run_log, task_runs, tasks_to_redo
+    from clickscope.session import new_location
+    from clickscope.sources.sinks import logged, one_task
+
+    path = new_location(spark, "own_run_log")
+    task = one_task(spark, "load a.log")
+
+    def open_tasks():
+        runs = task_runs(parse_run_log(spark.read.parquet(path)))
+        return [(r.task, r.status, r.attempts) for r in tasks_to_redo(runs).collect()]
+
+    with pytest.raises(OSError), logged(task, path):
+        raise OSError("disk full\nsecond line")
+    assert open_tasks() == [("load a.log", "failed", 1)]
+    with logged(task, path):
+        assert open_tasks() == [("load a.log", "unfinished", 2)]
+    assert open_tasks() == []
