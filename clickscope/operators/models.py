@@ -1,7 +1,7 @@
-"""Click models: position bias, query vectors and crawler scores.
+"""Click models: position bias, site quality, query vectors and crawler scores.
 
-All three are fitted with DataFrame aggregations and joins; nothing leaves
-the executors except the fitted per-rank factors (one row per rank).
+All are fitted with DataFrame aggregations and joins; nothing leaves
+the executors except single totals.
 """
 
 from __future__ import annotations
@@ -66,6 +66,52 @@ def position_bias_model(log: DataFrame, suffixes=None, iterations: int = 10, tol
         (F.col("attractiveness") * F.col("propensity")).alias("expected_clicks"))
 
 
+def site_rank_quality(impressions: DataFrame, suffixes=None, min_attractiveness: float = 2.0,
+                      tol: float = 1e-9) -> DataFrame:
+    """Clicks per site and rank against what the rank alone explains.
+
+    A result is clicked with the pull of its rank times the attractiveness of
+    its site.  Both are fitted to the results shown:
+
+    * attractiveness = (clicks of the site + 1) / (1 + pull of all its results)
+    * pull = clicks at the rank / attractiveness of all results shown there
+
+    The two are solved in turn until no pull moves by more than ``tol`` of
+    itself.  Each round also scales attractiveness to a mean of 1, which the
+    solution has, as the common scale alone would settle slowly.  A round
+    reads one row per site and rank, however many results were shown.
+
+    ``expected_clicks`` is what an average site would get at the rank;
+    ``flagged`` sites have at least ``min_attractiveness``.
+    """
+    cells = _persisted(
+        impressions.select(site_column(suffixes).alias("site"), "result_rank", "clicked")
+        .groupBy("site", "result_rank").agg(
+            F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicks")), "site_ranks")
+    site = Window.partitionBy("site")
+    expected = F.col("impressions") * F.col("pull")
+
+    def with_attractiveness(pulls: DataFrame) -> DataFrame:
+        return cells.join(pulls, "result_rank").select(
+            *cells.columns, "pull", expected.alias("expected_clicks"), (1 / F.count(F.lit(1)).over(site)).alias("part"),
+            ((F.sum("clicks").over(site) + 1) / (F.sum(expected).over(site) + 1)).alias("attractiveness"))
+
+    pulls = cells.select("result_rank").distinct().withColumn("pull", F.lit(1.0))
+    moved = 1.0
+    while moved > tol:
+        fitted = _persisted(with_attractiveness(pulls).groupBy("result_rank").agg(
+            (F.sum("clicks") / F.sum(F.col("attractiveness") * F.col("impressions"))).alias("pull"),
+            F.first("pull").alias("old"), F.sum("part").alias("sites"),
+            F.sum(F.col("part") * F.col("attractiveness")).alias("total")), "rank_pulls")
+        mean = fitted.agg(F.sum("total") / F.sum("sites")).first()[0] or 1.0
+        pulls = fitted.select("result_rank", (F.col("pull") * mean).alias("pull"), "old")
+        moved = pulls.agg(F.max(F.when(F.col("pull") > 0, F.abs(1 - F.col("old") / F.col("pull"))))).first()[0] or 0.0
+        pulls = pulls.drop("old")
+    return with_attractiveness(pulls).select(
+        "site", "result_rank", "impressions", "clicks", "expected_clicks", "attractiveness",
+        (F.col("attractiveness") >= min_attractiveness).alias("flagged"))
+
+
 def query_embeddings(log: DataFrame, suffixes=None, dims: int = 32, seed: int = 7) -> DataFrame:
     """A unit vector per query from the sites and users its clicks share with other queries.
 

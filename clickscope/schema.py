@@ -52,6 +52,16 @@ RUN_LOG_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+IMPRESSIONS = T.StructType([
+    T.StructField("search_id", T.LongType()),
+    T.StructField("shown_at", T.TimestampNTZType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("query", T.StringType()),
+    T.StructField("result_rank", T.IntegerType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("clicked", T.BooleanType()),
+])
+
 CACHED_RESULTS = T.StructType([
     T.StructField("request", T.StringType()),
     T.StructField("matches", T.LongType()),
@@ -73,6 +83,7 @@ TABLES = {
     "search_requests": SEARCH_REQUESTS,
     "run_log_lines": RUN_LOG_LINES,
     "cached_results": CACHED_RESULTS,
+    "impressions": IMPRESSIONS,
     "site_suffixes": SITE_SUFFIXES,
 }
 

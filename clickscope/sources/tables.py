@@ -49,6 +49,7 @@ def read_log_lines(spark: SparkSession, path: str, encoding: str = "utf-8", numb
     The text reader keeps each line's bytes as they are; a file in another
     encoding (``encoding="GBK"``, say) is decoded from those bytes.  Charsets
     outside Spark's standard list need ``spark.sql.legacy.javaCharsets=true``.
+    A line ends at LF alone; parsers trim a CR before it as white space.
 
     ``numbered`` adds ``source_file`` and ``line_no`` (1-based within each
     file).  Text files carry no row index, so each line's position is taken
@@ -60,7 +61,7 @@ def read_log_lines(spark: SparkSession, path: str, encoding: str = "utf-8", numb
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    df = spark.read.text(path)
+    df = spark.read.text(path, lineSep="\n")
     if encoding.lower().replace("-", "") not in ("utf8",):
         df = df.select(F.decode(F.col("value").cast("binary"), encoding).alias("value"), "_metadata")
     if not numbered:

@@ -46,3 +46,37 @@ def test_position_model_finds_planted_factors(spark):
     model = position_bias_model(spark.createDataFrame(rows, "query string, url string, result_rank int"))
     found = {r.result_rank: r.propensity for r in model.select("result_rank", "propensity").distinct().collect()}
     assert found == pytest.approx({1: 1.0, 2: 1 / 2, 3: 1 / 3, 150: 1 / 150}, rel=1e-3)
+
+
+def test_site_quality_solves_its_equations(spark):
+    from clickscope.operators.models import site_rank_quality
+
+    # Made-up results: good.com is clicked whenever shown, others by rank alone; rank 150 is shown but never clicked.
+    rows = [(f"s{i % 7}.com", 1 + i % 5, i % (2 + i % 5) == 0) for i in range(600)]
+    rows += [("good.com", 1 + i % 5, True) for i in range(50)] + [("deep.com", 150, False)] * 3
+    shown = spark.createDataFrame(rows, "url string, result_rank int, clicked boolean")
+    found = site_rank_quality(shown, ["com"]).collect()
+    assert len(found) == len({r[:2] for r in rows})
+    sites = {r.site: r.attractiveness for r in found}
+    assert sum(sites.values()) / len(sites) == pytest.approx(1, rel=1e-6)
+    for site, a in sites.items():
+        own = [r for r in found if r.site == site]
+        assert a == pytest.approx((sum(r.clicks for r in own) + 1) / (1 + sum(r.expected_clicks for r in own)), rel=1e-6)
+    for rank in {r.result_rank for r in found}:
+        at = [r for r in found if r.result_rank == rank]
+        assert sum(r.clicks for r in at) == pytest.approx(sum(r.expected_clicks * r.attractiveness for r in at), rel=1e-6)
+    assert {r.site for r in found if r.flagged} == {max(sites, key=sites.get)}
+    assert site_rank_quality(shown.limit(0)).count() == 0
+
+
+def test_search_of_text_files_uses_all_fields(spark, tmp_path):
+    from clickscope.plans.searches import search_log_files
+
+    # Made-up log lines for the test; one holds a lone CR, which is white space and no line end.
+    lines = ["01:10:00 u1 [汽车] 1 2 a.com/x", "01:20:00 u2 [b] 4 1 b.com", "01:30:00\ru3 [c] 2 9 c.com", "01:40:00 u4 [d]",
+             "03:00:00 u5 [e] 1 1 e.com"]
+    (tmp_path / "day.log").write_bytes("\n".join(lines).encode())
+    path = str(tmp_path)
+    assert {r.user_id for r in search_log_files(spark, path).collect()} == {"u1", "u3"}
+    assert {r.query for r in search_log_files(spark, path, order_hi=5).collect()} == {"[汽车]"}
+    assert search_log_files(spark, path, None, None, rank_lo=None, rank_hi=None).count() == 4
