@@ -103,10 +103,12 @@ def site_rank_quality(impressions: DataFrame, suffixes=None, min_attractiveness:
             (F.sum("clicks") / F.sum(F.col("attractiveness") * F.col("impressions"))).alias("pull"),
             F.first("pull").alias("old"), F.sum("part").alias("sites"),
             F.sum(F.col("part") * F.col("attractiveness")).alias("total")), "rank_pulls")
-        mean = fitted.agg(F.sum("total") / F.sum("sites")).first()[0] or 1.0
-        pulls = fitted.select("result_rank", (F.col("pull") * mean).alias("pull"), "old")
-        moved = pulls.agg(F.max(F.when(F.col("pull") > 0, F.abs(1 - F.col("old") / F.col("pull"))))).first()[0] or 0.0
-        pulls = pulls.drop("old")
+        change = F.when(F.col("pull") > 0, F.col("old") / F.col("pull"))
+        mean, least, most = fitted.agg(F.sum("total") / F.sum("sites"), F.min(change), F.max(change)).first()
+        if least is None:  # no result, or no click
+            mean = least = most = mean or 1.0
+        pulls = fitted.select("result_rank", (F.col("pull") * mean).alias("pull"))
+        moved = max(abs(1 - least / mean), abs(1 - most / mean))
     return with_attractiveness(pulls).select(
         "site", "result_rank", "impressions", "clicks", "expected_clicks", "attractiveness",
         (F.col("attractiveness") >= min_attractiveness).alias("flagged"))
