@@ -145,6 +145,20 @@ def test_near_duplicates(spark, docs, empty, width):
     assert {r.doc_id for r in near_duplicates.keep_one(docs, width).collect()} >= {1, 4, 5, 6, None, 8}
 
 
+def test_edited_copies_all_reach_their_original(spark):
+    # Made-up texts: each copy changes other words, so it is close to the original but not to the other copies.
+    rng = np.random.default_rng(8)
+    words = [f"v{i}" for i in range(400)]
+    rows = [(0, " ".join(words))]
+    for k in range(1, 601):
+        changed = list(words)
+        for at in rng.choice(200, 19, replace=False) * 2:
+            changed[at] = f"new{k}x{at}"
+        rows.append((k, " ".join(changed)))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 2)
+    assert [r.doc_id for r in got.where("kept").collect()] == [0]
+
+
 def test_decontamination(spark, docs, empty):
     items = [(1, " ".join(f"w{i}x{i % 7}" for i in range(20, 35))), (2, "ONE"), (3, None), (4, "spam, spam"), (None, "one"),
              (5, "not in any document at all, whatever may come"), (2, "ONE")]
