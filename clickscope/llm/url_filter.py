@@ -3,7 +3,8 @@
 Rules name a host, its subdomains and a path prefix.  Pages that no rule fits
 are judged by their host.  Trust starts at hosts with allowed pages and follows
 their links, as in personalised PageRank.  Distrust starts at hosts with
-blocked pages and runs against the links: who links to a bad host is suspect.
+blocked pages and runs against the links: who links to bad hosts is suspect, by
+the share of its links that lead there and however many others do the same.
 A host is also tied to its parent domain in both directions.
 """
 
@@ -76,27 +77,28 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_trust(seeds: DataFrame, links: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` after ``steps`` rounds from ``seeds`` (same columns, 0 to 1).
 
-    Both are shares, 0 to 1: of all random walks that end at the host, the
-    part that began at a trusted one (along the links) or at a blocked one
-    (against them).  Each round is written to the shared folder, so a lost
+    Both are shares, 0 to 1.  Trust: of all random walks that end at the host,
+    the part that began at a trusted one.  Distrust: a host with seeds keeps
+    its own; any other has the mean of the hosts it links to, damped.  Each round is written to the shared folder, so a lost
     executor repeats part of one round.
     """
-    flows = []
-    for one, other, kind in (("source", "target", "trust"), ("target", "source", "distrust")):
-        degree = links.groupBy(one).agg((damping / F.count("*")).alias("share"))
-        flows.append(links.join(degree, one).select(
-            F.col(one).alias("host"), F.col(other).alias("to"), F.lit(kind).alias("kind"), "share"))
-    edges = stored(flows[0].unionByName(flows[1]), "host-edges")
+    shared = links.join(links.groupBy("source").agg((damping / F.count("*")).alias("share")), "source")
+    known = seeds.where("trust + distrust > 0").select(F.col("host").alias("source"))
+    edges = stored(
+        shared.selectExpr("source as host", "target as to", "'trust' as kind", "share").unionByName(
+            shared.join(known, "source", "left_anti").selectExpr("target as host", "source as to", "'distrust' as kind", "share")),
+        "host-edges")
     own = stored(seeds.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) as (kind, seed)").select(
-        "host", "kind", (F.col("seed") * (1 - damping)).alias("part"), F.lit(1 - damping).alias("whole")), "host-seeds")
+        "host", "kind", "seed", F.when(F.col("kind") == "trust", 1 - damping).otherwise(1.0).alias("whole")).select(
+        "host", "kind", (F.col("seed") * F.col("whole")).alias("part"), "whole"), "host-seeds")
     ranks = own
     for _ in range(steps):
         received = ranks.join(edges, ["host", "kind"]).select(
             F.col("to").alias("host"), "kind", (F.col("part") * F.col("share")).alias("part"),
-            (F.col("whole") * F.col("share")).alias("whole"))
+            F.when(F.col("kind") == "trust", F.col("whole") * F.col("share")).otherwise(0.0).alias("whole"))
         ranks = stored(own.unionByName(received).groupBy("host", "kind").agg(
             F.sum("part").alias("part"), F.sum("whole").alias("whole")), "host-ranks")
-    share = F.col("part") / F.col("whole")
+    share = F.try_divide("part", "whole")
     return ranks.groupBy("host").agg(
         *[F.max(F.when(F.col("kind") == kind, share)).alias(kind) for kind in ("trust", "distrust")])
 

@@ -257,3 +257,13 @@ def test_distrust_runs_against_links(spark):
          (4, "http://friend.test/", None)], "page_id int, url string, html string")
     got = {r.page_id: r for r in url_filter.filter_urls(pages).collect()}
     assert got[2].distrust > 0 and got[2].trust == 0 and got[4].trust > 0 and got[4].verdict == "allow"
+
+
+def test_links_to_a_popular_blocked_host_count(spark):
+    # Made-up hosts: many link to the blocked host only, one links to others as well.
+    link = lambda *hosts: "".join(f'<a href="https://{host}/">' for host in hosts)
+    pages = spark.createDataFrame(
+        [(0, "http://bad.net/fr/1", ""), *[(i, f"http://farm{i}.test/", link("bad.net")) for i in range(1, 51)],
+         (51, "http://news.test/", link("bad.net", "a.test", "b.test"))], "page_id int, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert [i for i in got if got[i] == "allow"] == [51]
