@@ -107,7 +107,9 @@ def stand_ins(entities: DataFrame, key: str) -> DataFrame:
     for (gender, script), first in NAMES.items():
         fits = F.regexp_replace(title, r"\.\z", "").isin(*(HE if gender == "m" else SHE)) & (
             F.regexp_extract("raw", r" (.)", 1).rlike(r"\p{IsCyrillic}") == (script == "Cyrillic"))
-        family = F.initcap(F.concat(*[pick(seed, k, SYLLABLES[script]) for k in range(3)]))
+        # One more syllable on each further draw, so that names never run out.
+        family = F.initcap(F.array_join(F.transform(
+            F.sequence(F.lit(0), F.col("draw") + 2), lambda k: pick(seed, k, SYLLABLES[script])), ""))
         both = F.concat_ws(" ", title, pick(seed, 9, first), family)
         names.append(F.when(fits, F.when(raw.rlike(r"(?U)\A\S+ \S+ \S+"), both).otherwise(F.concat_ws(" ", title, family))))
     address = F.concat_ws(".", *[(number(seed, k, 254) + 1).cast("string") for k in range(4)])

@@ -204,6 +204,13 @@ def test_stand_ins(spark, docs, empty):
     assert surrogates.replace_personal_data(empty).count() == 0
 
 
+def test_names_do_not_run_out(spark):
+    # Made-up surnames, more than there are stand-ins of three syllables.
+    names = ["Q" + "".join("bcdfghjklm"[int(c)] for c in f"{i:04}") for i in range(5000)]
+    df = spark.createDataFrame([(i, f"Mr {n}") for i, n in enumerate(names)], "doc_id bigint, text string")
+    assert len({r.text for r in surrogates.replace_personal_data(df).collect()}) == 5000
+
+
 def test_mixing_meets_its_targets(spark, docs, empty):
     # Made-up classes: each has words of its own.
     words = {(1, 0): "alpha beta gamma", (0, 0): "delta epsilon", (1, 1): "omega psi"}
