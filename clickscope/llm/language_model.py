@@ -7,9 +7,10 @@ missing.  False positives raise a count's level rarely, and each further level
 more rarely still.  The filter is built in segments by the tasks that hold
 their counts, and is sent whole to all workers.
 
-Its size follows the corpus up to a fixed bound.  Where all pairs would need
-more, pairs need a higher count to enter; the smoothing then falls back on the
-single words.  That least count comes from the counts of the whole corpus.
+Its size follows the corpus.  Where the pairs need more than one broadcast
+should hold, they are split into parts by their hash.  Each part is sent in a
+pass of its own, which scores the places whose pair belongs to it, and a text's
+score is the sum over the passes.
 
 Beside the model, texts get an exact add-0.1 unigram score.  Words frequent
 enough that their number is bounded are looked up in each task; the others are
@@ -39,7 +40,8 @@ PENDING = 1_000_000
 TOGETHER = 200
 
 SEGMENTS = 64
-MAX_BYTES = 64 << 20
+# Pairs sent to the workers in one pass.
+PASS_BYTES = 64 << 20
 BITS_PER_ENTRY = 10
 PROBES = 4
 LEVELS = 40
@@ -129,17 +131,20 @@ def places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
         yield (x + np.uint64(i) * step) % np.uint64(size)
 
 
-def build_filter(words: DataFrame, pairs: DataFrame, max_bytes: int = MAX_BYTES) -> np.ndarray:
+def passes_for(pairs: DataFrame, pass_bytes: int) -> int:
+    """Passes in which all ``pairs`` (``gram``, ``n``) can be sent."""
+    entries = pairs.agg(F.coalesce(F.sum(F.floor(F.log2("n")) + 1), F.lit(0))).first()[0]
+    return max(1, -(-entries * BITS_PER_ENTRY // (8 * pass_bytes)))
+
+
+def build_filter(words: DataFrame, pairs: DataFrame) -> np.ndarray:
     """The filter's segments, one row of bytes each, from the counts of words and pairs."""
     level = (F.floor(F.log2("n")) + 1).cast("int")
     leveled = pairs.select("gram", level.alias("level"))
     singles = words.select("gram", level.alias("level"))
-    entries = {r["level"]: r["n"] for r in leveled.groupBy("level").agg(F.count("*").alias("n")).collect()}  # one row a level
-    base = singles.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-    least = 1
-    while (needed := base + sum(k * n for k, n in entries.items() if k >= least)) * BITS_PER_ENTRY > 8 * max_bytes and least < LEVELS:
-        least += 1
-    segment = max(64, min(max_bytes, needed * BITS_PER_ENTRY // 8) // SEGMENTS)
+    rows = singles.unionByName(leveled)
+    entries = rows.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
+    segment = max(64, entries * BITS_PER_ENTRY // 8 // SEGMENTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits: dict[int, np.ndarray] = {}
@@ -154,11 +159,10 @@ def build_filter(words: DataFrame, pairs: DataFrame, max_bytes: int = MAX_BYTES)
         if bits:
             yield pa.RecordBatch.from_pydict({"segment": list(bits), "bits": [np.packbits(b).tobytes() for b in bits.values()]})
 
-    rows = singles.unionByName(leveled.where(F.col("level") >= least))
     parts = (rows.withColumn("segment", F.pmod("gram", F.lit(SEGMENTS))).repartition(SEGMENTS, "segment")
              .mapInArrow(run, "segment bigint, bits binary"))
     table = np.zeros((SEGMENTS, segment), dtype=np.uint8)
-    for row in parts.collect():  # max_bytes in all
+    for row in parts.collect():  # the words and the pairs of one pass
         table[row["segment"]] |= np.frombuffer(row["bits"], np.uint8)
     return table
 
@@ -180,7 +184,21 @@ def read_counts(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return np.where(level > 1, 0.75 * 2.0**level, level)
 
 
-def score_texts(documents: DataFrame) -> DataFrame:
+def log_chances(filled: np.ndarray, words: np.ndarray, spread: float, number: int, passes: int) -> np.ndarray:
+    """Log10 probability of each word after the one before it; 0 where the pair belongs to another pass."""
+    distinct, at = np.unique(words, return_inverse=True)
+    single = read_counts(filled, distinct)[at]
+    # Each text ends with the end token, which is what the next one's first word follows.
+    before = np.concatenate([read_counts(filled, np.array([xxhash.xxh3_64_intdigest(END)], dtype=np.uint64)), single[:-1]])
+    grams = pair_grams(words)
+    own = np.flatnonzero((grams.view(np.int64) >> 6) % passes == number)
+    single, before, pair = single[own], before[own], read_counts(filled, grams[own])
+    out = np.zeros(len(words))
+    out[own] = np.log10((np.minimum(pair, before) + PRIOR * (single + ADD) / spread) / (before + PRIOR))
+    return out
+
+
+def score_texts(documents: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Log10 probability of each text, one row for each input row.
 
     Columns: ``doc_id``; ``held_out`` (the text is not learned from);
@@ -205,8 +223,10 @@ def score_texts(documents: DataFrame) -> DataFrame:
             grams = np.array([xxhash.xxh3_64_intdigest(w) for w in batch.column(0).to_pylist()], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), batch.column(1)], names=["gram", "n"])
 
-    table = build_filter(counts.mapInArrow(hashed, "gram bigint, n bigint"), stored(pair_counts(training), "pair-counts"))
-    model = session.sparkContext.broadcast((frequent, table))
+    singles, pairs = counts.mapInArrow(hashed, "gram bigint, n bigint"), stored(pair_counts(training), "pair-counts")
+    passes = passes_for(pairs, pass_bytes)
+    part = lambda number: build_filter(singles, pairs.where(F.pmod(F.shiftright("gram", 6), F.lit(passes)) == number))
+    model = session.sparkContext.broadcast((frequent, part(0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, (common, filled) = Hashes(), model.value
@@ -216,41 +236,57 @@ def score_texts(documents: DataFrame) -> DataFrame:
                 split = [tokens(text) for text in texts[i:i + TOGETHER]]
                 sizes = [*map(len, split)]
                 starts = np.cumsum([0, *sizes[:-1]])
-                # Each text ends with the end token, which is what the next one's first word follows.
                 joined = [*chain.from_iterable(split)]
                 words = np.fromiter(map(known.__getitem__, joined), dtype=np.uint64, count=len(joined))
                 n = np.fromiter((common.get(w, 0) for w in joined), dtype=np.int64, count=len(joined))
-                distinct_words, at = np.unique(words, return_inverse=True)
-                single = read_counts(filled, distinct_words)[at]
-                pair = read_counts(filled, pair_grams(words))
-                before = np.concatenate([read_counts(filled, end), single[:-1]])
-                chance = (np.minimum(pair, before) + PRIOR * (single + ADD) / spread) / (before + PRIOR)
+                chances = log_chances(filled, words, spread, 0, passes)
                 exact = np.where(n > 0, np.log10((n + ADD) / spread), 0.0)
                 rare: list[Counter] = [Counter() for _ in split]
                 unseen = np.flatnonzero(n == 0)
                 for k, place in zip((np.searchsorted(starts, unseen, "right") - 1).tolist(), unseen.tolist(), strict=True):
                     rare[k][joined[place]] += 1
                 out += zip(sizes, np.add.reduceat(n > 0, starts, dtype=np.int64).tolist(), np.add.reduceat(exact, starts).tolist(),
-                           np.add.reduceat(np.log10(chance), starts).tolist(),
+                           np.add.reduceat(chances, starts).tolist(),
                            [[{"word": w, "times": t} for w, t in r.items()] for r in rare], strict=True)
             columns = list(zip(*out, strict=True)) or [()] * 5
             types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_type)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]],
-                names=["doc_id", "held_out", "n_tokens", "n_common", "common", "score", "rare"])
-
-    end = np.array([xxhash.xxh3_64_intdigest(END)], dtype=np.uint64)
+                [batch.column(0), batch.column(2), batch.column(3), *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]],
+                names=["doc_id", "held_out", "text_key", "n_tokens", "n_common", "common", "score", "rare"])
+
+    def further(number: int, sent) -> DataFrame:
+        """What one more pass adds to the score of each text."""
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, filled = Hashes(), sent.value
+            for batch in batches:
+                added = [float(log_chances(filled, np.array([*map(known.__getitem__, tokens(text))], dtype=np.uint64),
+                                           spread, number, passes).sum()) for text in batch.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(added, pa.float64())], names=["text_key", "added"])
+
+        return rows.select(text_key, "text").mapInArrow(add, "text_key string, added double").groupBy("text_key").agg(
+            F.first("added").alias("added"))
+
+    text_key = F.md5(F.coalesce("text", F.lit(b""))).alias("text_key")
     rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
     doc_type = documents.schema["doc_id"].dataType.simpleString()
-    scored = stored(rows.select("doc_id", "text", "held_out").mapInArrow(
-        run, f"doc_id {doc_type}, held_out boolean, n_tokens bigint, n_common bigint, common double, score double, "
+    scored = stored(rows.select("doc_id", "text", "held_out", text_key).mapInArrow(
+        run, f"doc_id {doc_type}, held_out boolean, text_key string, n_tokens bigint, n_common bigint, common double, score double, "
              "rare array<struct<word:binary,times:bigint>>").withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    model.unpersist()
+    added = None
+    for number in range(1, passes):
+        sent = session.sparkContext.broadcast(part(number))
+        more = further(number, sent)
+        added = stored(more if added is None else added.unionByName(more).groupBy("text_key").agg(
+            F.sum("added").alias("added")), "pass-scores")
+        sent.unpersist()
+    whole = scored if added is None else scored.join(added, "text_key").withColumn("score", F.col("score") + F.col("added"))
     found = (
         scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times")
         .join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
         .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
                             F.sum(F.col("times") * F.log10((F.col("n") + ADD) / spread)).alias("rare_score")))
-    return scored.drop("rare").join(found, "row", "left").select(
+    return whole.drop("rare").join(found, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("common") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")

@@ -106,6 +106,12 @@ def test_language_model(docs, empty):
     assert language_model.score_texts(empty).count() == 0
 
 
+def test_language_model_is_the_same_in_several_passes(docs):
+    one, many = ({(r.doc_id, r.n_tokens): r.score for r in language_model.score_texts(docs, size).collect()}
+                 for size in (language_model.PASS_BYTES, 600))
+    assert many == pytest.approx(one, abs=0.5)
+
+
 def test_filter_returns_levels(spark):
     n = [1, 2, 3, 4, 9, 100, 5000]
     grams = language_model.mix(np.arange(1, len(n) + 1, dtype=np.uint64))
