@@ -48,6 +48,26 @@ def positional_tokens(value: Column) -> Column:
     return F.split(F.rtrim(value, F.lit(ASCII_SPACE_CHARS)), ASCII_SPACE)
 
 
+# A line whose query, from "[" to the first "]" that fits, may hold white space; the numbers are at most 2^31 - 1.
+_INT = ("0*(?:[0-9]{1,9}|1[0-9]{9}|20[0-9]{8}|21[0-3][0-9]{7}|214[0-6][0-9]{6}|2147[0-3][0-9]{5}|21474[0-7][0-9]{4}"
+        "|214748[0-2][0-9]{3}|2147483[0-5][0-9]{2}|21474836[0-3][0-9]|214748364[0-7])")
+_SPACE, _WORD = r"[ \t\n\x0B\f\r]+", r"[^ \t\n\x0B\f\r]+"
+BRACKETED_LINE = (rf"(?s)^({_WORD}){_SPACE}({_WORD}){_SPACE}(\[.*?\]){_SPACE}({_INT}){_SPACE}({_INT}){_SPACE}({_WORD})"
+                  rf"(?:{_SPACE}.*)?\z")
+
+
+def spaced_query_tokens(value: Column) -> Column:
+    """The six fields of a line whose bracketed query holds white space; null for every other line."""
+    line = strip_controls(value)
+    parts = F.array(*(F.regexp_extract(line, BRACKETED_LINE, i) for i in range(1, 7)))
+    return F.when(F.regexp_extract(line, BRACKETED_LINE, 3).rlike(ASCII_SPACE), parts)
+
+
+def whole_query_tokens(value: Column) -> Column:
+    """Tokens of the default parser, but with a bracketed query left whole where white space would cut it."""
+    return F.coalesce(spaced_query_tokens(value), run_tokens(value))
+
+
 def digits_to_int(tok: Column) -> Column:
     """A token as a 32-bit integer when it is all ASCII digits and fits, else null."""
     return F.when(tok.rlike(r"^[0-9]+\z"), tok.try_cast("int"))

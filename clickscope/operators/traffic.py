@@ -103,3 +103,18 @@ def top_users(log: DataFrame, k: int = 100) -> DataFrame:
     w = Window.orderBy(F.col("clicks").desc(), F.col("user_id"))
     return top.select(F.row_number().over(w).cast("int").alias("position"), "user_id", "clicks",
                       (F.col("clicks") / total).cast("double").alias("share"))
+
+
+def query_completions(log: DataFrame, k: int = 10) -> DataFrame:
+    """For each beginning of a bracketed query, the ``k`` queries with most users that begin with it.
+
+    Every distinct query comes once for each of its beginnings.  The lists are
+    cut to ``k`` before the shuffle, so a first letter that a third of all
+    queries share moves ``k`` rows from each partition.
+    """
+    queries = log.where(F.col("query").rlike(r"(?s)^\[.+\]\z")).select(
+        F.expr("substring(query, 2, char_length(query) - 2)").alias("query"), "user_id").distinct()
+    users = queries.groupBy("query").agg(F.count(F.lit(1)).alias("users"))
+    typed = users.select(F.explode(F.sequence(F.lit(1), F.char_length("query"))).alias("_n"), "query", "users").select(
+        F.substring("query", F.lit(1), F.col("_n")).alias("typed"), "query", "users")
+    return top_k(typed, ["typed"], [F.col("users").desc(), F.col("query")], k).select("typed", "position", "query", "users")

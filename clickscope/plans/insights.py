@@ -8,7 +8,8 @@ from clickscope.operators import graph as G
 from clickscope.operators import sessions as SS
 from clickscope.operators import traffic as T
 from clickscope.plans import oracle_sql as Q
-from clickscope.plans.common import click_log, default_suffixes, parsed_lines
+from clickscope.plans.common import click_log, default_suffixes, parsed_lines, table
+from clickscope.sources.raw import parse_log_whole_queries
 
 CLOCK_SQL = "regexp_full_match(visit_time, '[0-9]{2}:[0-9]{2}:[0-9]{2}')"
 
@@ -179,3 +180,21 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY query ORDER BY times DESC,
              times / sum(times) OVER (PARTITION BY query) AS share
       FROM c)
 SELECT query, position, next_query, times, share FROM r WHERE position <= 5"""
+
+
+def query_completions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For everything a user may have typed so far, the ten queries of the raw log that most users went on to."""
+    return T.query_completions(parse_log_whole_queries(table(spark, data_dir, "log_lines")), k)
+
+
+QUERY_COMPLETIONS_SQL = f"""WITH {Q.PARSED_LINES}, {Q.SPACED_QUERIES},
+c AS (SELECT query, user_id FROM spaced_queries
+      UNION ALL
+      SELECT query, user_id FROM parsed_lines p
+      WHERE NOT EXISTS (SELECT 1 FROM spaced_queries s WHERE s.source_file = p.source_file AND s.line_no = p.line_no)),
+u AS (SELECT substr(query, 2, length(query) - 2) AS query, count(DISTINCT user_id) AS users
+      FROM c WHERE starts_with(query, '[') AND ends_with(query, ']') AND length(query) > 2 GROUP BY 1),
+t AS (SELECT substr(query, 1, CAST(n AS INTEGER)) AS typed, query, users
+      FROM (SELECT query, users, unnest(range(1, length(query) + 1)) AS n FROM u)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY typed ORDER BY users DESC, query) AS INTEGER) AS position FROM t)
+SELECT typed, position, query, users FROM r WHERE position <= 10"""

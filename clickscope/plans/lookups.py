@@ -44,6 +44,14 @@ WHERE len(tk) >= 6
 """
 
 
+def recover_spaced_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw clicks whose query contains white space, with their full query, rank, order and URL."""
+    return raw.recover_spaced_queries(table(spark, data_dir, "log_lines")).select(*raw.PARSED_COLUMNS)
+
+
+RECOVER_SPACED_QUERIES_SQL = f"WITH {Q.SPACED_QUERIES} SELECT * FROM spaced_queries"
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the default parser drops, with their token count."""
     return raw.rejected_lines(table(spark, data_dir, "log_lines"))

@@ -26,6 +26,24 @@ parsed_lines AS (
   WHERE len(tk) >= 6
 )"""
 
+# Lines whose query holds white space: it ends at the first "]" after which two 32-bit numbers and a URL follow.
+_INT = ("0*(?:[0-9]{1,9}|1[0-9]{9}|20[0-9]{8}|21[0-3][0-9]{7}|214[0-6][0-9]{6}|2147[0-3][0-9]{5}|21474[0-7][0-9]{4}"
+        "|214748[0-2][0-9]{3}|2147483[0-5][0-9]{2}|21474836[0-3][0-9]|214748364[0-7])")
+_SP, _W = r"[ \t\n\x0B\f\r]+", r"[^ \t\n\x0B\f\r]+"
+SPACED_QUERIES = rf"""
+spaced_queries AS (
+  SELECT source_file, line_no, log_date, f.visit_time, f.user_id, f.query, CAST(f.result_rank AS INTEGER) AS result_rank,
+         CAST(f.click_order AS INTEGER) AS click_order, f.url
+  FROM (
+    SELECT source_file, line_no,
+           TRY_CAST(regexp_extract(source_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS log_date,
+           regexp_extract(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                          '(?s)^({_W}){_SP}({_W}){_SP}(\[.*?\]){_SP}({_INT}){_SP}({_INT}){_SP}({_W})(?:{_SP}.*)?$',
+                          ['visit_time', 'user_id', 'query', 'result_rank', 'click_order', 'url']) AS f
+    FROM log_lines) x
+  WHERE regexp_matches(f.query, '[ \t\n\x0B\f\r]')
+)"""
+
 # Token count of the default parser, per line.
 LINE_TOKENS = r"""
 line_tokens AS (

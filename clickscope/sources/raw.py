@@ -17,6 +17,8 @@ from clickscope.functions.text import (
     fields_from_tokens,
     positional_tokens,
     run_tokens,
+    spaced_query_tokens,
+    whole_query_tokens,
 )
 
 PARSED_COLUMNS = ["source_file", "line_no", "log_date", "visit_time", "user_id", "query",
@@ -51,6 +53,19 @@ def parse_log_positional(lines: DataFrame) -> DataFrame:
     return _parse(lines, positional_tokens)
 
 
+def recover_spaced_queries(lines: DataFrame) -> DataFrame:
+    """Clicks whose bracketed query holds white space, which the other parsers cut and shift.
+
+    The query ends at the first ``]`` after which two numbers and a URL follow.
+    """
+    return _parse(lines, spaced_query_tokens)
+
+
+def parse_log_whole_queries(lines: DataFrame) -> DataFrame:
+    """The default parser, with the clicks of :func:`recover_spaced_queries` read as these say."""
+    return _parse(lines, whole_query_tokens)
+
+
 def rejected_lines(lines: DataFrame, collapse: bool = True) -> DataFrame:
     """The lines a parser drops, unchanged, with the number of tokens each gives.
 

@@ -155,3 +155,39 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
     assert len(got) == 2002
     assert all(got[("big.log", i + 1)] == v for i, v in enumerate(lines))
     assert got[("small.log", 1)] == "a" and got[("small.log", 2)] == "b"
+
+
+def test_queries_with_spaces_are_recovered(spark):
+    from clickscope.sources import raw
+
+    # Made-up lines: (line, recovered fields or None).
+    cases = [
+        ("09:00:00\t12\t[two words]\t3 1\ta.com/x", ("09:00:00", "12", "[two words]", 3, 1, "a.com/x")),
+        (" 09:00:00 12 [a  b\tc] 0003\t2147483647 a.com extra ", ("09:00:00", "12", "[a  b\tc]", 3, 2147483647, "a.com")),
+        ("09:00:00\t12\t[a [b] c]\t3 1\ta.com", ("09:00:00", "12", "[a [b] c]", 3, 1, "a.com")),
+        ("09:00:00\t12\t[a b] 1 1 x.com c] 3 1 a.com", ("09:00:00", "12", "[a b]", 1, 1, "x.com")),
+        ("09:00:00\t12\t[a b] 2147483648 1 x.com c] 3 1 a.com",
+         ("09:00:00", "12", "[a b] 2147483648 1 x.com c]", 3, 1, "a.com")),
+        ("09:00:00\t12\t[a] b]\t3 1\ta.com", ("09:00:00", "12", "[a] b]", 3, 1, "a.com")),
+        ("09:00:00\t12\t[one　word]\t3 1\ta.com", None),  # U+3000 is no white space here
+        ("09:00:00\t12\t[word]\t3 1\ta.com b c] 1 1 d.com", None),
+        ("09:00:00\t12\t[two words]\t3 x\ta.com", None), ("09:00:00\t12\t[two words\t3 1\ta.com", None),
+        ("09:00:00\t[two words]\t3 1\ta.com", None), ("[a b] 1 2 [c d] 3 4 e.com", None), ("", None), (None, None),
+    ]
+    lines = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(cases)], "line_no long, value string")
+    got = {r[0]: tuple(r)[1:] for r in raw.recover_spaced_queries(lines).collect()}
+    assert got == {i: fields for i, (_, fields) in enumerate(cases) if fields}
+    whole = {r[0]: tuple(r)[1:] for r in raw.parse_log_whole_queries(lines).collect()}
+    usual = {r[0]: tuple(r)[1:] for r in raw.parse_log(lines).collect()}
+    assert whole == usual | got
+
+
+def test_completions_of_ties_and_other_scripts(spark):
+    from clickscope.operators.traffic import query_completions
+
+    # Made-up clicks: one user clicking often counts once.
+    log = spark.createDataFrame(
+        [("[天气]", "1"), ("[天气]", "1"), ("[天下]", "1"), ("[天下]", "2"), ("[天]", "3"), ("[]", "1"), ("[", "1"), ("x", "1"), ("[𝒳]", "1")],
+        "query string, user_id string")
+    assert sorted(map(tuple, query_completions(log, 2).collect())) == [
+        ("天", 1, "天下", 2), ("天", 2, "天", 1), ("天下", 1, "天下", 2), ("天气", 1, "天气", 1), ("𝒳", 1, "𝒳", 1)]
