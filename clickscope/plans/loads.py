@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.text import date_from_path
-from clickscope.operators.runlog import parse_run_log, task_runs
+from clickscope.operators.runlog import parse_run_log, task_runs, tasks_to_redo
 from clickscope.plans.common import table
-from clickscope.schema import STORED_COLUMNS
+from clickscope.schema import RUN_LOG_LINES, STORED_COLUMNS
 from clickscope.session import new_location, shared_root
 from clickscope.sources import sinks
 from clickscope.sources.raw import parse_log
@@ -83,6 +83,61 @@ def resume_stopped_load(spark: SparkSession, lines: DataFrame, stored: str,
     return read_log_table(spark, stored)
 
 
+def redo_unfinished_loads(spark: SparkSession, lines: DataFrame, stored: str, run_log: str) -> DataFrame:
+    """Redo each load whose latest run in the run log stopped or failed, and log it as run again.
+
+    The loads are the tasks ``load <file>`` of the run-log table at
+    ``run_log``.  The file's accepted lines that the stored table lacks are
+    appended, each once however many tasks name its file; rejected ones go to
+    quarantine.  A file without any line in ``lines`` fails again.
+
+    Start and end lines are logged under the task's own host, after its last
+    line.  The starts are logged first and the ends when the lines are stored,
+    so a redo that is cut off is itself found and redone, and a second redo
+    adds nothing.
+
+    Columns: ``host``, ``task``, ``source_file``, ``stored_lines`` (distinct
+    lines that were stored before), ``added_lines`` and ``status``.
+    """
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        # Written at once: what follows changes the tables that it was read from.
+        path = new_location(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    log = spark.read.schema(RUN_LOG_LINES).parquet(run_log)
+    last = log.groupBy("host").agg(F.max("line_no").alias("last_line"))
+    redo = kept(tasks_to_redo(task_runs(parse_run_log(log))).where(F.col("task").startswith("load ")).select(
+        "host", "task", F.substring("task", len("load ") + 1, 1 << 30).alias("source_file"),
+        F.row_number().over(Window.partitionBy("host").orderBy("task")).alias("number")).join(last, "host"), "loads_to_redo")
+    files = redo.select("source_file").distinct()
+
+    def distinct_lines(name: str) -> DataFrame:
+        return read_log_table(spark, stored).join(files, "source_file", "left_semi").groupBy("source_file").agg(
+            F.count_distinct("line_no").alias(name))
+
+    before = kept(distinct_lines("stored_lines"), "stored_lines")
+    sinks.log_events(redo, run_log, "Task Started", F.col("last_line") + 2 * F.col("number") - 1)
+
+    wanted = lines.join(files, "source_file", "left_semi")
+    keys = read_log_table(spark, stored).join(files, "source_file", "left_semi").select("source_file", "line_no")
+    missing = wanted.dropDuplicates(["source_file", "line_no"]).join(keys, ["source_file", "line_no"], "left_anti")
+    sinks.load_lines(spark, missing, stored, "append", quarantine_path(spark, "redo"))
+
+    report = kept(
+        redo.join(before, "source_file", "left").join(distinct_lines("all_lines"), "source_file", "left")
+        .join(wanted.select("source_file", F.lit("finished").alias("found")).distinct(), "source_file", "left").select(
+            "host", "task", "source_file", F.coalesce("stored_lines", F.lit(0)).alias("stored_lines"),
+            (F.coalesce("all_lines", F.lit(0)) - F.coalesce("stored_lines", F.lit(0))).alias("added_lines"),
+            F.coalesce("found", F.lit("failed")).alias("status"), "number", "last_line"), "redone_loads")
+    end = F.col("last_line") + 2 * F.col("number")
+    sinks.log_events(report.where("status = 'finished'"), run_log, "Task Ended", end)
+    # A failure line cuts the task at " - ", so such a task stays open instead, which also lists it for a redo.
+    sinks.log_events(report.where("status = 'failed' AND NOT contains(task, ' - ')"), run_log, "ERROR: Task Failed", end,
+                     " - the raw log has no line of this file")
+    return report.drop("number", "last_line")
+
+
 def upsert_click_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge ``log_lines`` into ``click_log`` by source position; the merged table is written anew."""
     return merge_lines(spark, table(spark, data_dir, "log_lines"), table(spark, data_dir, "click_log"),

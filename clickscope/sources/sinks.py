@@ -15,7 +15,7 @@ import time
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.schema import STORED_COLUMNS
@@ -82,12 +82,16 @@ def one_task(spark: SparkSession, task: str) -> DataFrame:
     return spark.range(1).select(F.lit(socket.gethostname()).alias("host"), F.lit(task).alias("task"))
 
 
-def _log(tasks: DataFrame, run_log: str, event: str, message: str = "") -> None:
+def log_events(tasks: DataFrame, run_log: str, event: str, number: Column, message: str = "") -> None:
+    """Append one line of ``event`` for each of ``tasks`` (``host``, ``task``) to the run log, numbered by ``number``."""
     now = datetime.datetime.now()
     body = F.concat(F.lit(f"[{now:%Y-%m-%d %H:%M:%S}] {event}: "), F.col("task"), F.lit(message))
+    tasks.coalesce(1).select("host", number.cast("bigint").alias("line_no"), body.alias("value")).write.mode("append").parquet(run_log)
+
+
+def _log(tasks: DataFrame, run_log: str, event: str, message: str = "") -> None:
     # Microseconds since 1970 number the lines, so all writers of a log continue one order.
-    number = F.lit(time.time_ns() // 1000) + F.monotonically_increasing_id()
-    tasks.coalesce(1).select("host", number.alias("line_no"), body.alias("value")).write.mode("append").parquet(run_log)
+    log_events(tasks, run_log, event, F.lit(time.time_ns() // 1000) + F.monotonically_increasing_id(), message)
 
 
 @contextlib.contextmanager
