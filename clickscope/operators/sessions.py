@@ -21,19 +21,38 @@ def clock_seconds(t) -> F.Column:
             + F.substring(t, 7, 2).cast("int"))
 
 
-def user_sessions(log: DataFrame, gap: int = 1800) -> DataFrame:
-    """Sessions per day and user: number, first and last time, clicks and distinct queries."""
-    cells = well_formed_times(log).groupBy("log_date", "user_id", "visit_time", "query").agg(
-        F.count(F.lit(1)).alias("n"))
-    times = cells.groupBy("log_date", "user_id", "visit_time").agg(F.sum("n").alias("n"))
+def number_sessions(times: DataFrame, gap: int) -> DataFrame:
+    """``session_no`` of each distinct time of a user and day (``log_date``, ``user_id``, ``visit_time``)."""
     w = Window.partitionBy("log_date", "user_id").orderBy("visit_time")
     secs = clock_seconds(F.col("visit_time"))
-    starts = times.select(
-        "*", (secs - F.lag(secs).over(w)).alias("_d"))
-    numbered = starts.select(
+    starts = times.select("log_date", "user_id", "visit_time", (secs - F.lag(secs).over(w)).alias("_d"))
+    return starts.select(
         "log_date", "user_id", "visit_time",
         F.sum(F.when(F.col("_d").isNull() | (F.col("_d") > gap), 1).otherwise(0)).over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int").alias("session_no"))
+
+
+def with_sessions(log: DataFrame, gap: int = 1800) -> DataFrame:
+    """The clicks with ``session_no``, ``start_time`` and ``end_time`` of the session that each lies in.
+
+    Clicks without a well-formed time lie in no session and are left out.
+    """
+    rows = well_formed_times(log)
+    times = rows.select("log_date", "user_id", "visit_time").distinct()
+    whole = Window.partitionBy("log_date", "user_id", "session_no")
+    bounds = number_sessions(times, gap).select(
+        F.col("log_date").alias("_day"), F.col("user_id").alias("_user"), F.col("visit_time").alias("_time"), "session_no",
+        F.min("visit_time").over(whole).alias("start_time"), F.max("visit_time").over(whole).alias("end_time"))
+    same = F.expr("log_date <=> _day AND user_id <=> _user AND visit_time = _time")
+    return rows.join(bounds, same).drop("_day", "_user", "_time")
+
+
+def user_sessions(log: DataFrame, gap: int = 1800) -> DataFrame:
+    """Sessions per day and user: number, first and last time, clicks and distinct queries."""
+    cells = well_formed_times(log).groupBy("log_date", "user_id", "visit_time", "query").agg(
+        F.count(F.lit(1)).alias("n"))
+    times = cells.groupBy("log_date", "user_id", "visit_time").agg(F.sum("n").alias("n"))
+    numbered = number_sessions(times, gap)
     joined = cells.join(numbered, ["log_date", "user_id", "visit_time"])
     return joined.groupBy("log_date", "user_id", "session_no").agg(
         F.min("visit_time").alias("start_time"), F.max("visit_time").alias("end_time"),

@@ -118,3 +118,19 @@ def query_completions(log: DataFrame, k: int = 10) -> DataFrame:
     typed = users.select(F.explode(F.sequence(F.lit(1), F.char_length("query"))).alias("_n"), "query", "users").select(
         F.substring("query", F.lit(1), F.col("_n")).alias("typed"), "query", "users")
     return top_k(typed, ["typed"], [F.col("users").desc(), F.col("query")], k).select("typed", "position", "query", "users")
+
+
+def abandoned_searches(impressions: DataFrame) -> DataFrame:
+    """Per query: its searches, how many had no click, and the mean of 1 / rank of each search's highest click.
+
+    A search without a click on a rank of 1 or more counts as 0.
+    """
+    clicked = F.col("clicked")
+    searches = impressions.groupBy("query", "search_id").agg(
+        F.bool_or(clicked).alias("clicked"),
+        F.min(F.when(clicked & (F.col("result_rank") >= 1), F.col("result_rank"))).alias("best"))
+    abandoned = F.count(F.when(~F.coalesce(clicked, F.lit(False)), 1))
+    return searches.groupBy("query").agg(
+        F.count(F.lit(1)).alias("searches"), abandoned.alias("abandoned"),
+        (abandoned / F.count(F.lit(1))).alias("abandoned_share"),
+        F.avg(F.coalesce(1 / F.col("best"), F.lit(0.0))).alias("mean_reciprocal_rank"))

@@ -9,7 +9,7 @@ from clickscope.sources.raw import parse_log
 from clickscope.sources.tables import read_table, spread
 
 # The large tables; their scans are spread over the cluster when they arrive as few unsplittable units.
-LARGE_TABLES = ("log_lines", "click_log", "log_cells", "log_documents")
+LARGE_TABLES = ("log_lines", "click_log", "log_cells", "log_documents", "impressions")
 
 # Default time-of-day range of the range reports.
 DEFAULT_START = "09:00:00"

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickscope.operators import quality as QL
+from clickscope.operators.publishing import publishable_clicks
 from clickscope.plans.common import click_log, table
+from clickscope.plans.oracle_sql import PARSED_LINES
+from clickscope.plans.quality import DEDUPE_CLICK_LOG_SQL
+from clickscope.schema import CLICK_FIELDS
 from clickscope.session import new_location
 from clickscope.sources import cells as C
 from clickscope.sources import documents as D
+from clickscope.sources import sinks
+from clickscope.sources.raw import parse_log
 
 
 def export_cells(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -98,3 +109,59 @@ SELECT doc_id, json_extract_string(body, '$.visit_time') AS visit_time,
             THEN TRY_CAST(json_extract_string(body, '$.ordinal') AS INTEGER) END AS click_order,
        json_extract_string(body, '$.url') AS url
 FROM d"""
+
+
+def publish_click_log(spark: SparkSession, data_dir: str, secret: str | None = None, min_users: int = 5,
+                      target: str | None = None) -> DataFrame:
+    """A copy of the stored clicks for sharing, written as a table of its own.
+
+    Users get keys derived from ``secret``, and queries of fewer than
+    ``min_users`` users are withheld.  Pass a secret to get the same keys again;
+    without one, a random secret is used once and forgotten.  What is derived
+    from it appears in Spark's plans, so keep event logs as private as the log.
+    """
+    log = QL.dedupe_click_log(click_log(spark, data_dir))
+    clicks = publishable_clicks(log, secret or secrets.token_hex(32), min_users)
+    target = target or new_location(spark, "published_clicks")
+    clicks.write.partitionBy("log_date").parquet(target)
+    return spark.read.schema(clicks.schema).parquet(target).select(*clicks.columns)
+
+
+HISTORY_COLUMNS = ["origin", "origin_id", "log_date", *CLICK_FIELDS]
+
+
+def build_click_history(spark: SparkSession, data_dir: str, documents_day: str = "2026-10-28",
+                        cells_day: str = "2026-10-29", target: str | None = None) -> DataFrame:
+    """One history of all clicks: both exports, the stored table, and the raw lines that were never stored.
+
+    ``origin`` and ``origin_id`` say where each click comes from.  The exports
+    carry no date, so their days are given.  A source line has one row, however
+    often it was stored.  The history is written partitioned by day; unreadable
+    documents and rejected lines go to quarantine.
+    """
+    lines, stored = table(spark, data_dir, "log_lines"), click_log(spark, data_dir)
+    sinks.quarantine(lines, new_location(spark, "quarantine/history"))
+    unstored = parse_log(lines).dropDuplicates(["source_file", "line_no"]).join(
+        stored.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+    place = F.concat("source_file", F.lit("#"), F.col("line_no").cast("string"))
+    parts = [
+        ("documents", "doc_id", F.lit(documents_day).cast("date"), import_documents(spark, data_dir)),
+        ("cells", "record_id", F.lit(cells_day).cast("date"), import_cells(spark, data_dir)),
+        ("stored", "record_id", F.col("log_date"), QL.dedupe_click_log(stored)),
+        ("raw", place, F.col("log_date"), unstored),
+    ]
+    clicks = [rows.select(F.lit(origin).alias("origin"), (F.col(key) if isinstance(key, str) else key).alias("origin_id"),
+                          day.alias("log_date"), *CLICK_FIELDS) for origin, key, day, rows in parts]
+    history = reduce(DataFrame.unionByName, clicks)
+    target = target or new_location(spark, "click_history")
+    history.write.partitionBy("log_date").parquet(target)
+    return spark.read.schema(history.schema).parquet(target).select(*HISTORY_COLUMNS)
+
+
+_FIELDS = ", ".join(CLICK_FIELDS)
+BUILD_CLICK_HISTORY_SQL = f"""WITH {PARSED_LINES}
+SELECT 'documents' AS origin, doc_id AS origin_id, DATE '2026-10-28' AS log_date, {_FIELDS} FROM ({IMPORT_DOCUMENTS_SQL})
+UNION ALL SELECT 'cells', record_id, DATE '2026-10-29', {_FIELDS} FROM ({IMPORT_CELLS_SQL})
+UNION ALL SELECT 'stored', record_id, log_date, {_FIELDS} FROM ({DEDUPE_CLICK_LOG_SQL})
+UNION ALL SELECT DISTINCT 'raw', source_file || '#' || line_no, log_date, {_FIELDS} FROM parsed_lines p
+WHERE NOT EXISTS (SELECT 1 FROM click_log c WHERE c.source_file = p.source_file AND c.line_no = p.line_no)"""

@@ -198,3 +198,18 @@ t AS (SELECT substr(query, 1, CAST(n AS INTEGER)) AS typed, query, users
       FROM (SELECT query, users, unnest(range(1, length(query) + 1)) AS n FROM u)),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY typed ORDER BY users DESC, query) AS INTEGER) AS position FROM t)
 SELECT typed, position, query, users FROM r WHERE position <= 10"""
+
+
+def abandoned_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per query, how often its searches got no click and how high the best click was."""
+    return T.abandoned_searches(table(spark, data_dir, "impressions"))
+
+
+ABANDONED_SEARCHES_SQL = """
+WITH s AS (SELECT query, search_id, bool_or(clicked) AS clicked,
+                  min(result_rank) FILTER (WHERE clicked AND result_rank >= 1) AS best
+           FROM impressions GROUP BY query, search_id)
+SELECT query, count(*) AS searches, count(*) FILTER (WHERE clicked IS DISTINCT FROM true) AS abandoned,
+       count(*) FILTER (WHERE clicked IS DISTINCT FROM true) / count(*) AS abandoned_share,
+       avg(coalesce(1 / best, 0)) AS mean_reciprocal_rank
+FROM s GROUP BY query"""

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["log_lines", "click_log", "log_cells", "log_documents", "search_requests", "run_log_lines",
-          "cached_results", "site_suffixes"]
+          "cached_results", "site_suffixes", "impressions"]
 
 
 def duck(data_dir: str):
