@@ -1,5 +1,6 @@
 """Request parsing, per-request search and the recency list on hand-written rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickscope.operators import requests as RQ
@@ -76,11 +77,15 @@ def test_first_matches_per_request_caps_and_counts(spark):
         == (100, 101, 1)
 
 
-def test_term_index_equals_direct_matching(spark, data_root):
+@pytest.mark.parametrize("few,small", [(1_000, 50_000), (0, 50_000), (0, 0)])
+def test_term_index_equals_direct_matching(spark, data_root, monkeypatch, few, small):
     import os
 
+    from clickscope.operators import term_index
     from clickscope.plans.common import click_log, table
 
+    monkeypatch.setattr(term_index, "FEW", few)
+    monkeypatch.setattr(term_index, "SMALL", small)
     d = os.path.join(data_root, "sf0.001")
     log = click_log(spark, d)
     crit = RQ.parse_requests(RQ.distinct_requests(table(spark, d, "search_requests")))
@@ -97,14 +102,28 @@ def test_term_index_equals_direct_matching(spark, data_root):
     assert {k: v for k, v in counts.items() if k in valid} == {k: want.get(k, 0) for k in valid}
 
 
-def test_term_hits_short_and_long_terms(spark):
-    from clickscope.operators.term_index import term_hits
-
-    values = spark.createDataFrame([("abcabc",), ("xbc",), ("a",), ("",)], "v string")
-    terms = spark.createDataFrame([("a",), ("bc",), ("abc",), ("cab",), ("zzz",), ("",)], "t string")
-    got = sorted((r.v, r.t) for r in term_hits(values, terms).collect())
-    want = sorted((v, t) for v in ["abcabc", "xbc", "a", ""] for t in ["a", "bc", "abc", "cab", "zzz"] if t in v)
-    assert got == want
+@pytest.mark.parametrize("few", [0, 1_000])
+def test_term_hits_short_and_long_terms(spark, monkeypatch, few):
+    from clickscope.operators import term_index
+
+    monkeypatch.setattr(term_index, "FEW", few)
+    texts, wanted = ["abcabc", "xbc", "a", "", "𝒳天气𝒳\nb", None, "a"], ["a", "bc", "abc", "cab", "zzz", "天气𝒳", "𝒳", "\nb", ""]
+    values = spark.createDataFrame([(v,) for v in texts], "v string")
+    terms = spark.createDataFrame([(t,) for t in wanted], "t string")
+    got = sorted((r.v, r.t) for r in term_index.term_hits(values, terms, [1, 2, 3], 9).collect())
+    assert got == sorted((v, t) for v in set(texts) - {None} for t in wanted if t and t in v)
+
+
+def test_time_ranges_are_counted_from_running_totals(spark):
+    # Made-up times, malformed and missing ones among them.
+    times = ["09:00:00", "09:00:00", "09:00:01", "10:00:00", "", "x", None, "23:59:59"]
+    log = spark.createDataFrame([(t, "1", "q", "u") for t in times], "visit_time string, user_id string, query string, url string")
+    bounds = ["", "09:00:00", "09:00:01", "09:30:00", "10:00:00", "0", "zz"]
+    requests = {f"{a}|{b}": (a, b) for a in bounds for b in bounds}
+    crit = RQ.parse_requests(spark.createDataFrame([(r,) for r in requests], "request string"))
+    got = {r.request: r.matches for r in RQ.search_counts(log, crit).collect()}
+    assert got == {r: sum((not a or t is not None and t >= a) and (not b or t is not None and t <= b) for t in times)
+                   for r, (a, b) in requests.items()}
 
 
 def test_first_matches_many_equals_direct(spark, data_root):
