@@ -8,6 +8,8 @@ to itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,3 +82,22 @@ def report_json(report: DataFrame, n: int = 100) -> DataFrame:
         entries("site").alias("visitCount"),
     )
     return one.select(F.to_json(F.struct("search", "searchCount", "visitCount")).alias("report"))
+
+
+def counts_json(counts: dict[str, DataFrame], n: int = 100) -> DataFrame:
+    """Each count table (``key``, ``clicks``) as one JSON object from key to clicks, by report name.
+
+    An object holds the first ``n`` keys in binary order.  ``groups`` is the
+    number of keys before this cut, and every report has its row.
+    """
+    from pyspark.sql import Window
+
+    rows = reduce(DataFrame.unionByName, [c.select(F.lit(name).alias("report"), "key", "clicks") for name, c in counts.items()])
+    w = Window.partitionBy("report").orderBy("key")
+    firsts = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).groupBy("report").agg(
+        F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("key", "clicks"))))).alias("body"))
+    groups = rows.groupBy("report").agg(F.count(F.lit(1)).alias("groups"))
+    names = rows.sparkSession.createDataFrame([(name,) for name in counts], "report string")
+    return names.join(firsts, "report", "left").join(groups, "report", "left").select(
+        "report", F.coalesce("body", F.lit("{}")).alias("body"), F.coalesce("groups", F.lit(0)).alias("groups"),
+        (F.coalesce("groups", F.lit(0)) > n).alias("truncated"))

@@ -34,11 +34,14 @@ def quarantine_path(spark: SparkSession, job: str) -> str:
     return new_location(spark, f"quarantine/{job}")
 
 
-def load_click_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load every raw line into a stored table that replaces earlier content; damaged lines are quarantined."""
+def load_click_files(spark: SparkSession, data_dir: str, target: str | None = None, overwrite: bool = True) -> DataFrame:
+    """Load every raw line into a stored table that replaces earlier content; damaged lines are quarantined.
+
+    With ``overwrite=False``, a table that exists at ``target`` is left as it is.
+    """
     target = target or new_location(spark, "click_log")
     lines = table(spark, data_dir, "log_lines")
-    sinks.load_lines(spark, lines, target, "overwrite", quarantine_path(spark, "load"), run_log_path(spark),
+    sinks.load_lines(spark, lines, target, "overwrite" if overwrite else "ignore", quarantine_path(spark, "load"), run_log_path(spark),
                      task=f"load {data_dir}/log_lines")
     return read_log_table(spark, target).select(*LOADED_COLUMNS)
 
@@ -50,6 +53,19 @@ def append_click_files(spark: SparkSession, lines: DataFrame, stored: str) -> Da
     return read_log_table(spark, stored)
 
 
+def load_missing_days(spark: SparkSession, lines: DataFrame, stored: str) -> DataFrame:
+    """Load the raw lines of the days that the stored table has no row of; all its files stay as they are.
+
+    A day whose load once stopped halfway counts as stored
+    (:func:`resume_stopped_load` completes it).  A second run adds nothing.
+    """
+    have = read_log_table(spark, stored).select(F.col("log_date").alias("day")).distinct()
+    missing = lines.join(have, date_from_path(F.col("source_file")).eqNullSafe(F.col("day")), "left_anti")
+    sinks.load_lines(spark, missing, stored, "append", quarantine_path(spark, "missing_days"), run_log_path(spark),
+                     task=f"load missing days of {stored}")
+    return read_log_table(spark, stored)
+
+
 def stopped_loads(run_log_lines: DataFrame) -> DataFrame:
     """``host`` and ``task`` of the loads whose latest run in the run log started and never ended."""
     runs = task_runs(parse_run_log(run_log_lines))

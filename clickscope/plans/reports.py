@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.operators import reports as R
-from clickscope.operators.results import first_groups, report_json
+from clickscope.operators.results import counts_json, first_groups, report_json
 from clickscope.plans import oracle_sql as Q
 from clickscope.plans.common import DEFAULT_END, DEFAULT_START, click_log, default_suffixes, parsed_lines
 
@@ -128,3 +128,25 @@ g AS (SELECT query, result_rank, query || '=>' || coalesce(CAST(result_rank AS V
 SELECT query, result_rank, label, clicks, (SELECT count(*) FROM g) AS total_groups,
        (SELECT count(*) FROM g) > 100 AS truncated
 FROM g ORDER BY label, query, result_rank NULLS FIRST LIMIT 100"""
+
+
+def usage_reports_json(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Clicks per user, and per query and rank, over the raw log: each report as one JSON object."""
+    log = parsed_lines(spark, data_dir)
+    return counts_json({
+        "users": R.clicks_by_user(log).withColumnRenamed("user_id", "key"),
+        "ranks": R.clicks_by_query_rank(log).withColumnRenamed("label", "key"),
+    }, n)
+
+
+USAGE_REPORTS_JSON_SQL = f"""WITH {Q.PARSED_LINES},
+g AS (SELECT 'users' AS report, user_id AS key, count(*) AS clicks FROM parsed_lines GROUP BY user_id
+      UNION ALL
+      SELECT 'ranks', query || '=>' || coalesce(CAST(result_rank AS VARCHAR), ''), count(*) FROM parsed_lines
+      GROUP BY query, result_rank),
+r AS (SELECT *, row_number() OVER (PARTITION BY report ORDER BY key) AS rn FROM g)
+SELECT n.report, coalesce(CAST((SELECT to_json(map(list(key ORDER BY key), list(clicks ORDER BY key))) FROM r
+                                WHERE r.report = n.report AND rn <= 100 HAVING count(*) > 0) AS VARCHAR), '{{}}') AS body,
+       (SELECT count(*) FROM g WHERE g.report = n.report) AS groups,
+       (SELECT count(*) FROM g WHERE g.report = n.report) > 100 AS truncated
+FROM (VALUES ('users'), ('ranks')) n(report)"""

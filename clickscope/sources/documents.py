@@ -55,7 +55,11 @@ def _checked(docs: DataFrame) -> DataFrame:
 
 
 def from_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted records, quarantined ``doc_id, body``); together they are the input."""
+    """(accepted records, quarantined ``doc_id, body``); together they are the input.
+
+    A JSON number becomes its decimal text.  One with a fraction or exponent is
+    written in its shortest form, so ``1.50`` gives ``1.5`` and ``1e3`` ``1000.0``.
+    """
     checked = _checked(docs)
     good = checked.where(F.col("_ok"))
 

@@ -34,16 +34,6 @@ def write_stored(rows: DataFrame, target: str, mode: str) -> None:
     rows.write.mode(mode).partitionBy("log_date").parquet(target)
 
 
-def replace_log_table(log: DataFrame, target: str, overwrite: bool = True) -> None:
-    """Replace the stored table; with ``overwrite=False`` an existing table is left alone."""
-    write_stored(log, target, "overwrite" if overwrite else "ignore")
-
-
-def append_log_table(log: DataFrame, target: str) -> None:
-    """Add rows to the stored table as new files; existing files are not touched."""
-    write_stored(log, target, "append")
-
-
 def replace_days(rows: DataFrame, target: str, days: list | None = None) -> None:
     """Overwrite the day partitions of ``rows``; other days stay as they are.
 
@@ -119,6 +109,8 @@ def load_lines(spark: SparkSession, lines: DataFrame, target: str, mode: str,
                task: str = "load") -> None:
     """Parse raw lines and write the accepted ones to the stored table, the rest to quarantine.
 
+    ``mode`` is that of :func:`write_stored`: an existing table is replaced,
+    added to, or with ``ignore`` left as it is.
     The lines are parsed once per write; accepted plus quarantined lines equal
     the input.
     """

@@ -1,4 +1,4 @@
-"""Redoing loads that stopped or failed, on made-up logs and lines."""
+"""Loads that meet an existing stored table, on made-up logs and lines."""
 
 from pyspark.sql import functions as F
 
@@ -40,3 +40,23 @@ def test_redo_is_complete_and_repeatable(spark, tmp_path):
     again = loads.redo_unfinished_loads(spark, lines, stored, run_log)
     assert {r.status for r in again.collect()} == {"failed"}
     assert loads.read_log_table(spark, stored).count() == 6
+
+
+def test_only_missing_days_are_loaded(spark, tmp_path):
+    stored = str(tmp_path / "stored")
+    first = spark.createDataFrame([(A, 1, LINE), (A, 2, LINE)], LOG_LINES)
+    loads.sinks.load_lines(spark, first.where("line_no = 1"), stored, "append")  # a load that stopped halfway
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "stored").rglob("*.parquet")}
+    lines = first.unionByName(spark.createDataFrame([(B, 1, LINE), (B, 2, "cut off"), (B, 3, LINE), ("no date", 1, LINE)], LOG_LINES))
+    for _ in range(2):
+        rows = loads.load_missing_days(spark, lines, stored).collect()
+        assert sorted((r.source_file, r.line_no) for r in rows) == [(A, 1), (B, 1), (B, 3), ("no date", 1)]
+        assert len({r.record_id for r in rows}) == 4
+    assert all(f.stat().st_mtime_ns == at for f, at in files.items())
+
+
+def test_an_existing_table_can_be_kept(spark, sf0001, tmp_path):
+    stored = str(tmp_path / "stored")
+    loads.sinks.load_lines(spark, spark.createDataFrame([(A, 1, LINE)], LOG_LINES), stored, "ignore")
+    assert loads.load_click_files(spark, sf0001, stored, overwrite=False).count() == 1
+    assert loads.load_click_files(spark, sf0001, stored).count() > 1
