@@ -105,21 +105,6 @@ def top_users(log: DataFrame, k: int = 100) -> DataFrame:
                       (F.col("clicks") / total).cast("double").alias("share"))
 
 
-def query_completions(log: DataFrame, k: int = 10) -> DataFrame:
-    """For each beginning of a bracketed query, the ``k`` queries with most users that begin with it.
-
-    Every distinct query comes once for each of its beginnings.  The lists are
-    cut to ``k`` before the shuffle, so a first letter that a third of all
-    queries share moves ``k`` rows from each partition.
-    """
-    queries = log.where(F.col("query").rlike(r"(?s)^\[.+\]\z")).select(
-        F.expr("substring(query, 2, char_length(query) - 2)").alias("query"), "user_id").distinct()
-    users = queries.groupBy("query").agg(F.count(F.lit(1)).alias("users"))
-    typed = users.select(F.explode(F.sequence(F.lit(1), F.char_length("query"))).alias("_n"), "query", "users").select(
-        F.substring("query", F.lit(1), F.col("_n")).alias("typed"), "query", "users")
-    return top_k(typed, ["typed"], [F.col("users").desc(), F.col("query")], k).select("typed", "position", "query", "users")
-
-
 def abandoned_searches(impressions: DataFrame) -> DataFrame:
     """Per query: its searches, how many had no click, and the mean of 1 / rank of each search's highest click.
 
@@ -134,3 +119,53 @@ def abandoned_searches(impressions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("searches"), abandoned.alias("abandoned"),
         (abandoned / F.count(F.lit(1))).alias("abandoned_share"),
         F.avg(F.coalesce(1 / F.col("best"), F.lit(0.0))).alias("mean_reciprocal_rank"))
+
+
+def preferred_results(impressions: DataFrame) -> DataFrame:
+    """Per query, pairs of URLs of which users clicked the first after passing over the second, ranked above it.
+
+    ``searches`` counts the searches that say so, ``opposed`` those that say
+    the opposite.  Both directions of a pair are counted in one row first.
+    """
+    urls = impressions.groupBy("query", "search_id", "url").agg(
+        F.min("result_rank").alias("top"), F.max(F.when(F.col("clicked"), F.col("result_rank"))).alias("clicked_at"),
+        F.bool_or("clicked").alias("clicked"))
+    shown = urls.groupBy("query", "search_id").agg(F.collect_list(F.struct("url", "top", "clicked_at", "clicked")).alias("shown"))
+    pairs = (shown.select("query", "shown", F.explode(F.filter("shown", lambda u: u["clicked"])).alias("c"))
+             .select("query", "c", F.explode(F.filter("shown", lambda u: ~u["clicked"] & (u["top"] < F.col("c.clicked_at")))).alias("s"))
+             .select("query", F.least("c.url", "s.url").alias("a"), F.greatest("c.url", "s.url").alias("b"),
+                     (F.col("c.url") < F.col("s.url")).alias("a_wins")))
+    both = pairs.groupBy("query", "a", "b").agg(F.count_if("a_wins").alias("n_a"), F.count_if(~F.col("a_wins")).alias("n_b"))
+    ways = [F.struct(F.col(x).alias("preferred_url"), F.col(y).alias("skipped_url"), F.col(f"n_{x}").alias("searches"),
+                     F.col(f"n_{y}").alias("opposed")) for x, y in ("ab", "ba")]
+    return both.select("query", F.explode(F.array(*ways)).alias("w")).select("query", "w.*").where("searches > 0")
+
+
+def returning_users(log: DataFrame) -> DataFrame:
+    """Of the users first seen on each day, how many were there on that day and on each later one."""
+    seen = log.select("user_id", "log_date").distinct()
+    firsts = seen.groupBy("user_id").agg(F.min("log_date").alias("first_day"))
+    counts = seen.join(firsts, "user_id").groupBy("first_day", "log_date").agg(F.count(F.lit(1)).alias("returned"))
+    days = counts.select("log_date").distinct()  # a row for each day, as is "new"
+    new = counts.where("first_day = log_date").select("first_day", F.col("returned").alias("new_users"))
+    return new.join(days, F.col("log_date") >= F.col("first_day")).join(counts, ["first_day", "log_date"], "left").select(
+        "first_day", "log_date", "new_users", F.coalesce("returned", F.lit(0)).alias("returned"),
+        (F.coalesce("returned", F.lit(0)) / F.col("new_users")).alias("share"))
+
+
+def redated_clicks(log: DataFrame, late_from: str = "23:50:00") -> DataFrame:
+    """Clicks at their true date and time (``clicked_at``); those without a valid time of day are left out.
+
+    A file may start with clicks of the evening before.  These are its clicks
+    before the first one that is earlier than ``late_from``.
+    """
+    rows = log.where(F.col("visit_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"))
+    own_day = rows.where(F.col("visit_time") < late_from).groupBy(F.col("source_file").alias("file")).agg(
+        F.min("line_no").alias("first_line"))
+    late = F.coalesce(F.col("line_no") < F.col("first_line"), F.lit(False))
+    day = F.date_sub("log_date", F.col("late").cast("int"))
+    at = F.concat_ws(" ", "day", "visit_time").try_cast("timestamp_ntz")
+    return (rows.join(own_day, F.col("source_file") == F.col("file"), "left").withColumn("late", late)
+            .withColumn("day", day).select(
+                "source_file", "line_no", F.col("day").alias("log_date"), at.alias("clicked_at"), "late", "user_id", "query",
+                "result_rank", "click_order", "url"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.operators import graph as G
 from clickscope.operators import sessions as SS
+from clickscope.operators import suggestions as SG
 from clickscope.operators import traffic as T
 from clickscope.plans import oracle_sql as Q
 from clickscope.plans.common import click_log, default_suffixes, parsed_lines, table
@@ -184,16 +185,19 @@ SELECT query, position, next_query, times, share FROM r WHERE position <= 5"""
 
 def query_completions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For everything a user may have typed so far, the ten queries of the raw log that most users went on to."""
-    return T.query_completions(parse_log_whole_queries(table(spark, data_dir, "log_lines")), k)
+    return SG.query_completions(parse_log_whole_queries(table(spark, data_dir, "log_lines")), k)
 
 
-QUERY_COMPLETIONS_SQL = f"""WITH {Q.PARSED_LINES}, {Q.SPACED_QUERIES},
-c AS (SELECT query, user_id FROM spaced_queries
-      UNION ALL
-      SELECT query, user_id FROM parsed_lines p
-      WHERE NOT EXISTS (SELECT 1 FROM spaced_queries s WHERE s.source_file = p.source_file AND s.line_no = p.line_no)),
-u AS (SELECT substr(query, 2, length(query) - 2) AS query, count(DISTINCT user_id) AS users
-      FROM c WHERE starts_with(query, '[') AND ends_with(query, ']') AND length(query) > 2 GROUP BY 1),
+TYPED_SQL = f"""WITH {Q.PARSED_LINES}, {Q.SPACED_QUERIES},
+c AS (SELECT log_date, substr(query, 2, length(query) - 2) AS query, user_id FROM (
+        SELECT log_date, query, user_id FROM spaced_queries
+        UNION ALL
+        SELECT log_date, query, user_id FROM parsed_lines p
+        WHERE NOT EXISTS (SELECT 1 FROM spaced_queries s WHERE s.source_file = p.source_file AND s.line_no = p.line_no))
+      WHERE starts_with(query, '[') AND ends_with(query, ']') AND length(query) > 2),
+u AS (SELECT query, count(DISTINCT user_id) AS users FROM c GROUP BY query)"""
+
+QUERY_COMPLETIONS_SQL = f"""{TYPED_SQL},
 t AS (SELECT substr(query, 1, CAST(n AS INTEGER)) AS typed, query, users
       FROM (SELECT query, users, unnest(range(1, length(query) + 1)) AS n FROM u)),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY typed ORDER BY users DESC, query) AS INTEGER) AS position FROM t)
@@ -213,3 +217,66 @@ SELECT query, count(*) AS searches, count(*) FILTER (WHERE clicked IS DISTINCT F
        count(*) FILTER (WHERE clicked IS DISTINCT FROM true) / count(*) AS abandoned_share,
        avg(coalesce(1 / best, 0)) AS mean_reciprocal_rank
 FROM s GROUP BY query"""
+
+
+def query_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each query that looks like a typing error, the much more common query one edit away."""
+    return SG.query_corrections(parse_log_whole_queries(table(spark, data_dir, "log_lines")))
+
+
+QUERY_CORRECTIONS_SQL = f"""{TYPED_SQL},
+p AS (SELECT w.query, w.users, r.query AS correction, r.users AS correction_users,
+             row_number() OVER (PARTITION BY w.query ORDER BY r.users DESC, r.query) AS rn
+      FROM u w JOIN u r ON r.users >= 5 * w.users AND length(w.query) >= 4 AND w.query <> r.query
+        AND len(list_filter(range(1, length(w.query) + 2), lambda i:  -- an edit at character i turns one into the other
+              substr(w.query, 1, i - 1) = substr(r.query, 1, i - 1) AND (
+                substr(w.query, i + 1) = substr(r.query, i + 1) OR substr(w.query, i + 1) = substr(r.query, i)
+                OR substr(w.query, i) = substr(r.query, i + 1)
+                OR substr(w.query, i + 2) = substr(r.query, i + 2) AND substr(w.query, i, 1) = substr(r.query, i + 1, 1)
+                   AND substr(w.query, i + 1, 1) = substr(r.query, i, 1)))) > 0)
+SELECT query, users, correction, correction_users FROM p WHERE rn = 1"""
+
+
+def surging_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the raw log, the queries that far more users typed than on the days before."""
+    return SG.surging_queries(parse_log_whole_queries(table(spark, data_dir, "log_lines")))
+
+
+SURGING_QUERIES_SQL = f"""{TYPED_SQL},
+d AS (SELECT log_date, row_number() OVER (ORDER BY log_date) - 1 AS earlier
+      FROM (SELECT DISTINCT log_date FROM c WHERE log_date IS NOT NULL)),
+q AS (SELECT log_date, query, count(DISTINCT user_id) AS users FROM c WHERE log_date IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT q.*, earlier, coalesce((SELECT sum(users) FROM q o WHERE o.query = q.query AND o.log_date < q.log_date), 0) AS before
+      FROM q JOIN d USING (log_date))
+SELECT log_date, query, users, CAST(before / earlier AS DOUBLE) AS usual_users, before = 0 AS first_seen
+FROM s WHERE earlier > 0 AND users >= 5 AND users * earlier >= 3 * before"""
+
+
+def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen on each day of the raw log, how many come back on each later day."""
+    return T.returning_users(parsed_lines(spark, data_dir))
+
+
+RETURNING_USERS_SQL = f"""WITH {Q.PARSED_LINES},
+f AS (SELECT user_id, min(log_date) AS first_day FROM parsed_lines GROUP BY user_id),
+n AS (SELECT first_day, count(*) AS new_users FROM f WHERE first_day IS NOT NULL GROUP BY 1),
+d AS (SELECT DISTINCT log_date FROM parsed_lines),
+r AS (SELECT first_day, log_date, count(DISTINCT user_id) AS returned FROM parsed_lines JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT n.first_day, d.log_date, new_users, coalesce(returned, 0) AS returned, coalesce(returned, 0) / new_users AS share
+FROM n JOIN d ON d.log_date >= n.first_day LEFT JOIN r ON r.first_day = n.first_day AND r.log_date = d.log_date"""
+
+
+def preferred_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per query, which results users clicked after passing over others ranked above them."""
+    return T.preferred_results(table(spark, data_dir, "impressions"))
+
+
+PREFERRED_RESULTS_SQL = """
+WITH u AS (SELECT query, search_id, url, min(result_rank) AS top, max(result_rank) FILTER (WHERE clicked) AS clicked_at,
+                  bool_or(clicked) AS clicked
+           FROM impressions GROUP BY ALL),
+p AS (SELECT a.query, a.url AS preferred_url, b.url AS skipped_url, count(*) AS searches
+      FROM u a JOIN u b ON a.query = b.query AND a.search_id = b.search_id
+      WHERE a.clicked AND NOT b.clicked AND b.top < a.clicked_at GROUP BY ALL)
+SELECT p.*, coalesce(o.searches, 0) AS opposed
+FROM p LEFT JOIN p o ON o.query = p.query AND o.preferred_url = p.skipped_url AND o.skipped_url = p.preferred_url"""

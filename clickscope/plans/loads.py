@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.text import date_from_path
 from clickscope.operators.runlog import parse_run_log, task_runs, tasks_to_redo
+from clickscope.operators.traffic import redated_clicks
 from clickscope.plans.common import table
+from clickscope.plans.oracle_sql import PARSED_LINES
 from clickscope.schema import RUN_LOG_LINES, STORED_COLUMNS
 from clickscope.session import new_location, shared_root
 from clickscope.sources import sinks
@@ -193,3 +195,28 @@ def replace_log_days(spark: SparkSession, lines: DataFrame, stored: str,
         sinks.quarantine(chosen, quarantine_path(spark, "reload"))
         sinks.replace_days(sinks.to_stored_rows(parse_log(chosen)), stored, days)
     return read_log_table(spark, stored)
+
+
+def redate_late_clicks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Raw clicks at their true date and time, written as a table partitioned by that date.
+
+    Rejected lines and clicks without a valid time of day go to quarantine.
+    """
+    lines, late = table(spark, data_dir, "log_lines"), quarantine_path(spark, "redate")
+    log = parse_log(lines)
+    clicks = redated_clicks(log)
+    sinks.quarantine(lines, late)
+    log.join(clicks.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti").write.parquet(f"{late}-times")
+    target = target or new_location(spark, "redated_clicks")
+    clicks.write.partitionBy("log_date").parquet(target)
+    return spark.read.schema(clicks.schema).parquet(target).select(*clicks.columns)
+
+
+REDATE_LATE_CLICKS_SQL = f"""WITH {PARSED_LINES},
+t AS (SELECT * FROM parsed_lines WHERE regexp_full_match(visit_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')),
+f AS (SELECT source_file, min(line_no) AS first_line FROM t WHERE visit_time < '23:50:00' GROUP BY source_file),
+l AS (SELECT t.*, coalesce(line_no < first_line, false) AS late FROM t LEFT JOIN f USING (source_file))
+SELECT source_file, line_no, log_date - CAST(late AS INTEGER) AS log_date,
+       CAST(log_date - CAST(late AS INTEGER) AS TIMESTAMP) + CAST(visit_time AS INTERVAL) AS clicked_at, late,
+       user_id, query, result_rank, click_order, url
+FROM l"""

@@ -183,7 +183,7 @@ def test_queries_with_spaces_are_recovered(spark):
 
 
 def test_completions_of_ties_and_other_scripts(spark):
-    from clickscope.operators.traffic import query_completions
+    from clickscope.operators.suggestions import query_completions
 
     # Made-up clicks: one user clicking often counts once.
     log = spark.createDataFrame(
