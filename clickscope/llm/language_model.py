@@ -1,20 +1,25 @@
 """Language model of a whole corpus in a log-frequency Bloom filter.
 
-Every word and word pair of the training folds is counted.  A count c becomes
-a level, 1 + floor(log2 c), and the filter holds one entry for each level up to
-it.  A count is read back by asking for level 1, 2, ... until an entry is
-missing.  False positives raise a count's level rarely, and each further level
-more rarely still.  The filter is built in segments by the tasks that hold
-their counts, and is sent whole to all workers.
-
-Its size follows the corpus.  Where the pairs need more than one broadcast
-should hold, they are split into parts by their hash.  Each part is sent in a
-pass of its own, which scores the places whose pair belongs to it, and a text's
-score is the sum over the passes.
-
-Beside the model, texts get an exact add-0.1 unigram score.  Words frequent
-enough that their number is bounded are looked up in each task; the others are
-joined.
+Every pair of neighbouring words in the training folds is counted, and how
+often each word comes first in one.  A count c becomes a level,
+1 + floor(log2 c), and the filter holds one entry for each level up to it.  A
+count is read back by asking for level 1, 2, ... until an entry is missing; it
+stands for the mean count of its level.  The entries of one level lie in one
+64-bit word, so a probe touches memory once.
+
+The filter grows with the corpus, so it is built in segments, each by the task
+that holds its counts.  Segments are sent to the workers in passes of bounded
+size.  The first pass runs over the texts themselves.  It writes the pairs of
+later passes to files of their own, so each pair is read again once, however
+many passes there are.
+
+The chance of a word mixes its pair's count with the word's own share of all
+tokens.  Words frequent enough that their number is bounded have exact counts,
+known to all workers.  The others share what is left evenly, and lie in the
+same segment as the pairs that they begin.
+
+Beside the model, texts get an exact add-0.1 score by single words, for which
+counts of infrequent words are joined.
 """
 
 from __future__ import annotations
@@ -26,38 +31,45 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickscope.llm.common import crc32_mod, read, stored
+from clickscope.session import new_location
 
 FOLDS = 10
 END = b"\n"  # no word holds white space
 ADD = 0.1
+# At most so many words have exact counts on all workers.
 FREQUENT = 200_000
 PENDING = 1_000_000
 # Texts whose words are looked up together.
 TOGETHER = 200
 
-SEGMENTS = 64
-# Pairs sent to the workers in one pass.
+SEGMENT_TOKENS = 2_000_000
+# Filter bytes sent to the workers in one pass.
 PASS_BYTES = 64 << 20
-BITS_PER_ENTRY = 10
-PROBES = 4
-LEVELS = 40
+BITS_PER_ENTRY = 12
+LEVELS = 48
 # Weight of the single-word estimate, in words seen after the same word.
 PRIOR = 8.0
-GAMMA = np.uint64(0x9E3779B97F4A7C15)
 
+GAMMA, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+# The first 20 bits of a gram give its segment; the last 48 tell it from others there.
+PLACE_BITS, KEPT_BYTES = 20, 6
+KEPT = np.uint64((1 << 8 * KEPT_BYTES) - 1)
+HOME = np.uint64((1 << 64) - (1 << 64 - PLACE_BITS))
+CODE_STEPS = 1_400
 
-class Hashes(dict):
-    """64-bit hash of each word, remembered up to a bounded number of words."""
+SEGMENT = "segment int, bits binary, grams array<bigint>, counted array<double>"
+DEALT = "segment int, texts binary, sizes binary, grams binary, words binary, befores binary, firsts binary"
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= PENDING:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+
+def u64(x: int) -> np.uint64:
+    return np.uint64(x)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -66,15 +78,65 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 def mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = (x ^ (x >> u64(32))) * SPREAD
+    return x ^ (x >> u64(29))
+
+
+class Words(dict):
+    """Numbers for words, with the hash and exact count of each; 0 counts as infrequent."""
+
+    def __init__(self, frequent: dict[bytes, int]):
+        super().__init__()
+        self.frequent = frequent
+        self.hashes, self.counts = np.zeros(1 << 16, np.uint64), np.zeros(1 << 16, np.int64)
 
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        if number == len(self.hashes):
+            self.hashes, self.counts = (np.concatenate([a, np.zeros_like(a)]) for a in (self.hashes, self.counts))
+        self.hashes[number] = xxhash.xxh3_64_intdigest(word)
+        self.counts[number] = self.frequent.get(word, 0)
+        return number
+
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and exact count of an end token and then of each word."""
+        if len(self) >= PENDING:
+            self.clear()
+        numbers = np.fromiter(map(self.__getitem__, chain((END,), words)), dtype=np.int64, count=len(words) + 1)
+        return self.hashes[numbers], self.counts[numbers]
+
+
+def pair_grams(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A gram for each word after the first, with the word before it.
+
+    Pairs of a frequent first word lie in all segments, others where their
+    first word lies.
+    """
+    pairs = mix(hashes[:-1] * GAMMA + hashes[1:])
+    return np.where(counts[:-1] > 0, pairs, (hashes[:-1] & HOME) | (pairs & ~HOME))
 
-def pair_grams(words: np.ndarray) -> np.ndarray:
-    """Hash of each word with the one before it; a text begins after an end token."""
-    before = np.concatenate([[np.uint64(xxhash.xxh3_64_intdigest(END))], words[:-1]])
-    return mix(before * GAMMA + words)
+
+def segments_of(grams: np.ndarray, segments: int) -> np.ndarray:
+    return (((grams >> u64(64 - PLACE_BITS)) * u64(segments)) >> u64(PLACE_BITS)).astype(np.int64)
+
+
+def pack(grams: np.ndarray) -> bytes:
+    return np.ascontiguousarray(grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES]).tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // KEPT_BYTES, 8), np.uint8)
+    out[:, :KEPT_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, KEPT_BYTES)
+    return out.view("<u8").reshape(-1)
+
+
+def code(x: np.ndarray) -> np.ndarray:
+    """Numbers from 0.1 to 2**42 in two bytes, to 0.03 %; never 0."""
+    return np.round((np.log2(x) + 4) * CODE_STEPS).astype("<u2")
+
+
+def decode(codes: np.ndarray) -> np.ndarray:
+    return np.exp2(codes / CODE_STEPS - 4)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -99,106 +161,136 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """``gram`` (hash of two neighbouring words) and ``n`` over all ``texts``."""
+def entry(grams: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Word of its segment (of ``size`` words) and the four bits there of each gram's entry for ``level``."""
+    x = mix((grams + u64(level * int(GAMMA) % (1 << 64))) * GAMMA)
+    one, low = u64(1), u64(63)
+    bits = one << (x & low)
+    for shift in (6, 12, 18):
+        bits |= one << ((x >> u64(shift)) & low)
+    return ((x >> u64(32)) * np.asarray(size, np.uint64)) >> u64(32), bits
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, waiting, size = Hashes(), [], 0
+
+def build_segment(grams: np.ndarray, n: np.ndarray, entry_bits: int = BITS_PER_ENTRY) -> tuple[bytes, list[int], list[float]]:
+    """The filter of all counts of one segment, and the number of grams and sum of counts of each level."""
+    order = np.argsort(grams)
+    grams, n = grams[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    grams, n = grams[first], np.add.reduceat(n, first)
+    level = np.frexp(n.astype(np.float64))[1]
+    size = max(1, -(-int(level.sum()) * entry_bits // 64))
+    table = np.zeros(size, np.uint64)
+    for k in range(1, int(level.max()) + 1):
+        at, bits = entry(grams[level >= k], k, size)
+        np.bitwise_or.at(table, at.astype(np.int64), bits)
+    return (table.astype("<u8").tobytes(), np.bincount(level, minlength=LEVELS).tolist(),
+            np.bincount(level, weights=n, minlength=LEVELS).tolist())
+
+
+def build_filter(texts: DataFrame, frequent, segments: int, entry_bits: int) -> DataFrame:
+    """A row for each segment of the filter over all ``texts``."""
+    schema = to_arrow_schema(T._parse_datatype_string(SEGMENT))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, waiting, size = Words(frequent.value), [], 0
 
         def flush() -> pa.RecordBatch:
             grams, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_pydict({"gram": grams.view(np.int64), "n": n})
+            own, starts = np.unique(segments_of(grams, segments), return_index=True)
+            cuts = list(zip(starts, [*starts[1:], len(grams)], strict=True))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(own, pa.int32()), pa.array([pack(grams[a:b]) for a, b in cuts], pa.binary()),
+                 pa.array([n[a:b].astype("<u4").tobytes() for a, b in cuts], pa.binary())], names=["segment", "grams", "n"])
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                words = np.array([*map(known.__getitem__, tokens(text))], dtype=np.uint64)
-                waiting.append(pair_grams(words))
+            texts = batch.column(0).to_pylist()
+            for i in range(0, len(texts), TOGETHER):
+                words = [*chain.from_iterable(map(tokens, texts[i:i + TOGETHER]))]
+                hashes, counts = known.look_up(words)
+                waiting += [pair_grams(hashes, counts), hashes[:-1][counts[:-1] == 0]]
                 size += len(words)
                 if size >= 4 * PENDING:
                     yield flush()
                     waiting, size = [], 0
-        if waiting:
+        if size:
             yield flush()
 
-    return texts.mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-    """Bit positions in its segment of each gram's entry for ``level``."""
-    x = mix(grams + np.uint64(level * int(GAMMA) % (1 << 64)))
-    step = (x >> np.uint64(32)) | np.uint64(1)
-    for i in range(PROBES):
-        yield (x + np.uint64(i) * step) % np.uint64(size)
-
-
-def passes_for(pairs: DataFrame, pass_bytes: int) -> int:
-    """Passes in which all ``pairs`` (``gram``, ``n``) can be sent."""
-    entries = pairs.agg(F.coalesce(F.sum(F.floor(F.log2("n")) + 1), F.lit(0))).first()[0]
-    return max(1, -(-entries * BITS_PER_ENTRY // (8 * pass_bytes)))
+    def build(table: pa.Table) -> pa.Table:
+        grams = np.concatenate([unpack(x) for x in table["grams"].to_pylist()])
+        n = np.concatenate([np.frombuffer(x, "<u4") for x in table["n"].to_pylist()]).astype(np.int64)
+        row = (table["segment"][0].as_py(), *build_segment(grams, n, entry_bits))
+        return pa.Table.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
+
+    return texts.mapInArrow(count, "segment int, grams binary, n binary").groupBy("segment").applyInArrow(build, SEGMENT)
+
+
+class Filter:
+    """Some segments of the filter, to be read by all workers."""
+
+    def __init__(self, rows: list[tuple[int, bytes]], segments: int, means: np.ndarray):
+        self.segments, self.means = segments, means
+        self.sizes, self.offsets = np.zeros(segments, np.int64), np.zeros(segments, np.int64)
+        for segment, bits in rows:
+            self.sizes[segment] = len(bits) // 8
+        self.offsets[1:] = np.cumsum(self.sizes)[:-1]
+        # A word without bits follows the last segment: grams of segments without counts find nothing there.
+        self.table = np.frombuffer(b"".join(bits for _, bits in sorted(rows)) + bytes(8), "<u8")
+
+    def read(self, grams: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The count of each gram, given its segment; 0 for unseen ones."""
+        sizes, offsets, grams = self.sizes[own], self.offsets[own], grams & KEPT
+        offsets = np.where(sizes > 0, offsets, len(self.table) - 1)
+        level, left = np.zeros(len(grams), dtype=np.int64), np.arange(len(grams))
+        for k in range(1, LEVELS):
+            at, bits = entry(grams[left], k, sizes[left])
+            left = left[self.table[at.astype(np.int64) + offsets[left]] & bits == bits]
+            if not len(left):
+                break
+            level[left] = k
+        return self.means[level]
+
+    def log_chances(self, grams: np.ndarray, own: np.ndarray, share: np.ndarray, before: np.ndarray,
+                    firsts: np.ndarray) -> np.ndarray:
+        """Log10 probability of words by their pairs.
+
+        ``share`` is each word's own share of all tokens, ``before`` the exact
+        count of the word before it.  Where that is 0, the word before is
+        infrequent, and ``firsts`` has its gram.
+        """
+        before = before.astype(np.float64)
+        rare = before == 0
+        before[rare] = self.read(firsts, own[rare])
+        return np.log10((np.minimum(self.read(grams, own), before) + PRIOR * share) / (before + PRIOR))
+
+
+def split_passes(sizes: dict[int, int], segments: int, pass_bytes: int) -> np.ndarray:
+    """The pass of each segment: runs of neighbours that fit in ``pass_bytes``, one segment at least."""
+    number, room, out = 0, pass_bytes, np.zeros(segments, np.int64)
+    for segment in range(segments):
+        size = sizes.get(segment, 0)
+        if size > room and room < pass_bytes:
+            number, room = number + 1, pass_bytes
+        room -= size
+        out[segment] = number
+    return out
 
 
-def build_filter(words: DataFrame, pairs: DataFrame) -> np.ndarray:
-    """The filter's segments, one row of bytes each, from the counts of words and pairs."""
-    level = (F.floor(F.log2("n")) + 1).cast("int")
-    leveled = pairs.select("gram", level.alias("level"))
-    singles = words.select("gram", level.alias("level"))
-    rows = singles.unionByName(leveled)
-    entries = rows.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-    segment = max(64, entries * BITS_PER_ENTRY // 8 // SEGMENTS)
+def deal(pass_of: np.ndarray, own: np.ndarray, text: np.ndarray, grams: np.ndarray, word: np.ndarray, before: np.ndarray,
+         first: np.ndarray) -> Iterator[tuple]:
+    """Tokens by segment: its pass and number, the texts with the tokens of each, and what their chances need."""
+    order = np.argsort(own, kind="stable")
+    for chosen in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
+        segment = int(own[chosen[0]])
+        texts, sizes = np.unique(text[chosen], return_counts=True)
+        known = before[chosen] > 0
+        befores = np.zeros(len(chosen), "<u2")
+        befores[known] = code(before[chosen][known])
+        yield (int(pass_of[segment]), segment, texts.astype("<i8").tobytes(), sizes.astype("<u4").tobytes(), pack(grams[chosen]),
+               code(word[chosen]).tobytes(), befores.tobytes(), pack(first[chosen][~known]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits: dict[int, np.ndarray] = {}
-        for batch in batches:
-            grams = batch.column("gram").to_numpy().view(np.uint64)
-            levels, own = batch.column("level").to_numpy(), batch.column("segment").to_numpy()
-            for s in np.unique(own):
-                held = bits.setdefault(int(s), np.zeros(segment * 8, dtype=bool))
-                for k in range(1, int(levels[own == s].max()) + 1):
-                    for at in places(grams[(own == s) & (levels >= k)], k, segment * 8):
-                        held[at] = True
-        if bits:
-            yield pa.RecordBatch.from_pydict({"segment": list(bits), "bits": [np.packbits(b).tobytes() for b in bits.values()]})
-
-    parts = (rows.withColumn("segment", F.pmod("gram", F.lit(SEGMENTS))).repartition(SEGMENTS, "segment")
-             .mapInArrow(run, "segment bigint, bits binary"))
-    table = np.zeros((SEGMENTS, segment), dtype=np.uint8)
-    for row in parts.collect():  # the words and the pairs of one pass
-        table[row["segment"]] |= np.frombuffer(row["bits"], np.uint8)
-    return table
-
-
-def read_counts(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The counts that the filter holds, as the middle of their level; 0 for unseen grams."""
-    flat, size = table.reshape(-1), table.shape[1] * 8
-    offset = (grams.view(np.int64) % SEGMENTS).astype(np.uint64) * np.uint64(size)
-    level, left = np.zeros(len(grams), dtype=np.int64), np.arange(len(grams))
-    for k in range(1, LEVELS + 1):
-        found = np.ones(len(left), dtype=bool)
-        for at in places(grams[left], k, size):
-            at += offset[left]
-            found &= (flat[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & np.uint8(1) == 1
-        left = left[found]
-        if not len(left):
-            break
-        level[left] = k
-    return np.where(level > 1, 0.75 * 2.0**level, level)
-
-
-def log_chances(filled: np.ndarray, words: np.ndarray, spread: float, number: int, passes: int) -> np.ndarray:
-    """Log10 probability of each word after the one before it; 0 where the pair belongs to another pass."""
-    distinct, at = np.unique(words, return_inverse=True)
-    single = read_counts(filled, distinct)[at]
-    # Each text ends with the end token, which is what the next one's first word follows.
-    before = np.concatenate([read_counts(filled, np.array([xxhash.xxh3_64_intdigest(END)], dtype=np.uint64)), single[:-1]])
-    grams = pair_grams(words)
-    own = np.flatnonzero((grams.view(np.int64) >> 6) % passes == number)
-    single, before, pair = single[own], before[own], read_counts(filled, grams[own])
-    out = np.zeros(len(words))
-    out[own] = np.log10((np.minimum(pair, before) + PRIOR * (single + ADD) / spread) / (before + PRIOR))
-    return out
 
-
-def score_texts(documents: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
+def score_texts(documents: DataFrame, pass_bytes: int = PASS_BYTES, frequent_words: int = FREQUENT,
+                entry_bits: int = BITS_PER_ENTRY) -> DataFrame:
     """Log10 probability of each text, one row for each input row.
 
     Columns: ``doc_id``; ``held_out`` (the text is not learned from);
@@ -207,89 +299,129 @@ def score_texts(documents: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame
     model: word pairs smoothed with single words).
 
     A null text counts as empty and has its end token alone.  Repeated rows
-    are learned from and scored each time.  Other columns are ignored.
+    are learned from and scored each time.  Very long texts are scored whole,
+    in one task each.  Other columns are ignored, and an empty table gives an
+    empty result.
     """
+    session = documents.sparkSession
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"), (crc32_mod("doc_id", FOLDS) == 0).alias("held_out"))
     training = rows.where("not held_out").select("text")
     counts = stored(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     spread = total + ADD * (distinct + 1)
-    # At most FREQUENT words have so large a share of all tokens.
-    frequent = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") * FREQUENT >= total).collect()}
-    session = documents.sparkSession
+    # At most frequent_words words have so large a share of all tokens.
+    common = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") * frequent_words >= total).collect()}
+    # Infrequent words, and one that training lacks, share the other tokens evenly.
+    rest = (total - sum(common.values())) / (distinct - len(common) + 1)
+    frequent = session.sparkContext.broadcast(common)
+
+    segments = min(1 << PLACE_BITS, max(16, -(-total // SEGMENT_TOKENS)))
+    built = stored(build_filter(training, frequent, segments, entry_bits), "word-pairs")
+    sizes = {r[0]: r[1] for r in built.select("segment", F.length("bits")).collect()}  # two numbers a segment
+    levels = {r["level"]: r["mean"] for r in built.select(F.posexplode(F.arrays_zip("grams", "counted")).alias("level", "of")).groupBy(
+        "level").agg(F.try_divide(F.sum("of.counted"), F.sum("of.grams")).alias("mean")).collect()}
+    means = np.array([levels.get(k) or 0.0 for k in range(LEVELS)])
+    pass_of = split_passes(sizes, segments, pass_bytes)
+
+    def send(number: int):
+        own = np.flatnonzero(pass_of == number)
+        part = built.where(F.col("segment").between(int(own[0]), int(own[-1]))).select("segment", "bits").collect()
+        return session.sparkContext.broadcast(Filter([(r["segment"], bytes(r["bits"])) for r in part], segments, means))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = np.array([xxhash.xxh3_64_intdigest(w) for w in batch.column(0).to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), batch.column(1)], names=["gram", "n"])
-
-    singles, pairs = counts.mapInArrow(hashed, "gram bigint, n bigint"), stored(pair_counts(training), "pair-counts")
-    passes = passes_for(pairs, pass_bytes)
-    part = lambda number: build_filter(singles, pairs.where(F.pmod(F.shiftright("gram", 6), F.lit(passes)) == number))
-    model = session.sparkContext.broadcast((frequent, part(0)))
+    doc_type = documents.schema["doc_id"].dataType.simpleString()
+    out = T._parse_datatype_string(
+        f"part int, row bigint, doc_id {doc_type}, held_out boolean, n_tokens bigint, n_common bigint, common double, score double, "
+        f"rare array<struct<word:binary,times:bigint>>, {DEALT}")
+    facts = 9
+    model = send(0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (common, filled) = Hashes(), model.value
+        known, filled, schema = Words(frequent.value), model.value, to_arrow_schema(out)
+        row = TaskContext.get().partitionId() << 33
+
+        def table(columns: list, n: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.nulls(n, f.type) if c is None else pa.array(c, f.type) if isinstance(c, list) else c.cast(f.type)
+                 for c, f in zip(columns, schema, strict=True)], schema=schema)
+
         for batch in batches:
-            out, texts = [], batch.column(1).to_pylist()
+            done, later, texts = [], [], batch.column(1).to_pylist()
             for i in range(0, len(texts), TOGETHER):
                 split = [tokens(text) for text in texts[i:i + TOGETHER]]
-                sizes = [*map(len, split)]
-                starts = np.cumsum([0, *sizes[:-1]])
+                lengths = [*map(len, split)]
+                starts = np.cumsum([0, *lengths[:-1]])
                 joined = [*chain.from_iterable(split)]
-                words = np.fromiter(map(known.__getitem__, joined), dtype=np.uint64, count=len(joined))
-                n = np.fromiter((common.get(w, 0) for w in joined), dtype=np.int64, count=len(joined))
-                chances = log_chances(filled, words, spread, 0, passes)
+                hashes, seen = known.look_up(joined)
+                grams, n, before = pair_grams(hashes, seen), seen[1:], seen[:-1]
+                own = segments_of(grams, segments)
+                share = (np.where(n > 0, n, rest) + ADD) / spread
+                parts = pass_of[own]
+                now = np.flatnonzero(parts == 0)
+                chances = np.zeros(len(joined))
+                chances[now] = filled.log_chances(
+                    grams[now], own[now], share[now], before[now], hashes[:-1][now][before[now] == 0])
+                if len(now) < len(joined):
+                    text = np.repeat(np.arange(len(split)) + row + i, lengths)
+                    wait = np.flatnonzero(parts)
+                    later.append([x[wait] for x in (own, text, grams, share * spread, before, hashes[:-1])])
                 exact = np.where(n > 0, np.log10((n + ADD) / spread), 0.0)
                 rare: list[Counter] = [Counter() for _ in split]
                 unseen = np.flatnonzero(n == 0)
                 for k, place in zip((np.searchsorted(starts, unseen, "right") - 1).tolist(), unseen.tolist(), strict=True):
                     rare[k][joined[place]] += 1
-                out += zip(sizes, np.add.reduceat(n > 0, starts, dtype=np.int64).tolist(), np.add.reduceat(exact, starts).tolist(),
-                           np.add.reduceat(chances, starts).tolist(),
-                           [[{"word": w, "times": t} for w, t in r.items()] for r in rare], strict=True)
-            columns = list(zip(*out, strict=True)) or [()] * 5
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_type)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(3), *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]],
-                names=["doc_id", "held_out", "text_key", "n_tokens", "n_common", "common", "score", "rare"])
-
-    def further(number: int, sent) -> DataFrame:
-        """What one more pass adds to the score of each text."""
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, filled = Hashes(), sent.value
-            for batch in batches:
-                added = [float(log_chances(filled, np.array([*map(known.__getitem__, tokens(text))], dtype=np.uint64),
-                                           spread, number, passes).sum()) for text in batch.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(added, pa.float64())], names=["text_key", "added"])
-
-        return rows.select(text_key, "text").mapInArrow(add, "text_key string, added double").groupBy("text_key").agg(
-            F.first("added").alias("added"))
-
-    text_key = F.md5(F.coalesce("text", F.lit(b""))).alias("text_key")
-    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
-    scored = stored(rows.select("doc_id", "text", "held_out", text_key).mapInArrow(
-        run, f"doc_id {doc_type}, held_out boolean, text_key string, n_tokens bigint, n_common bigint, common double, score double, "
-             "rare array<struct<word:binary,times:bigint>>").withColumn("row", F.monotonically_increasing_id()), "text-scores")
+                done += zip(lengths, np.add.reduceat(n > 0, starts, dtype=np.int64).tolist(), np.add.reduceat(exact, starts).tolist(),
+                            np.add.reduceat(chances, starts).tolist(),
+                            [[{"word": w, "times": t} for w, t in r.items()] for r in rare], strict=True)
+            if not texts:
+                continue
+            size = len(texts)
+            yield table([[0] * size, [*range(row, row + size)], batch.column(0), batch.column(2),
+                         *map(list, zip(*done, strict=True)), *[None] * (len(schema) - facts)], size)
+            row += size
+            if later:
+                dealt = [*deal(pass_of, *map(np.concatenate, zip(*later, strict=True)))]
+                part, *columns = map(list, zip(*dealt, strict=True))
+                yield table([part, *[None] * (facts - 1), *columns], len(dealt))
+
+    path = new_location(session, "text-scores")
+    rows.select("doc_id", "text", "held_out").mapInArrow(run, out).write.partitionBy("part").parquet(path)
     model.unpersist()
-    added = None
-    for number in range(1, passes):
-        sent = session.sparkContext.broadcast(part(number))
-        more = further(number, sent)
-        added = stored(more if added is None else added.unionByName(more).groupBy("text_key").agg(
-            F.sum("added").alias("added")), "pass-scores")
-        sent.unpersist()
-    whole = scored if added is None else scored.join(added, "text_key").withColumn("score", F.col("score") + F.col("added"))
+    written = session.read.schema(out).parquet(path)
+    scored = written.where("part = 0")
     found = (
         scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times")
         .join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-        .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
-                            F.sum(F.col("times") * F.log10((F.col("n") + ADD) / spread)).alias("rare_score")))
-    return whole.drop("rare").join(found, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("common") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        .select("row", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("n_rare"),
+                (F.col("times") * F.log10((F.col("n") + ADD) / spread)).alias("rare_score"), F.lit(0.0).alias("added")))
+
+    def further(sent):
+        """What one more pass adds to the score of each text."""
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filled = sent.value
+            for r in chain.from_iterable(batch.to_pylist() for batch in batches):
+                grams, before = unpack(r["grams"]), np.frombuffer(r["befores"], "<u2")
+                before = np.where(before > 0, decode(before), 0.0)
+                chances = filled.log_chances(grams, np.full(len(grams), r["segment"]), decode(np.frombuffer(r["words"], "<u2")) / spread,
+                                             before, unpack(r["firsts"]))
+                starts = np.cumsum(np.frombuffer(r["sizes"], "<u4"), dtype=np.int64)[:-1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.frombuffer(r["texts"], "<i8")), pa.array(np.add.reduceat(chances, [0, *starts]))], names=["row", "added"])
+        return add
+
+    passes = int(pass_of.max()) + 1
+    if passes > 1:
+        more = new_location(session, "pass-scores")
+        for number in range(1, passes):
+            sent = send(number)
+            session.read.schema(DEALT).parquet(f"{path}/part={number}").mapInArrow(
+                further(sent), "row bigint, added double").write.parquet(f"{more}/pass={number}")
+            sent.unpersist()
+        found = found.unionByName(session.read.schema("row bigint, added double").parquet(f"{more}/*"), allowMissingColumns=True)
+    sums = found.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_rare", "rare_score", "added")])
+    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
+    return scored.select("row", "doc_id", "held_out", "n_tokens", "n_common", "common", "score").join(sums, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", plus("n_common", "n_rare").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        plus("common", "rare_score").alias("base_score"), plus("score", "added").alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

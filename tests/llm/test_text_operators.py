@@ -106,19 +106,41 @@ def test_language_model(docs, empty):
     assert language_model.score_texts(empty).count() == 0
 
 
-def test_language_model_is_the_same_in_several_passes(docs):
-    one, many = ({(r.doc_id, r.n_tokens): r.score for r in language_model.score_texts(docs, size).collect()}
-                 for size in (language_model.PASS_BYTES, 600))
-    assert many == pytest.approx(one, abs=0.5)
-
-
-def test_filter_returns_levels(spark):
-    n = [1, 2, 3, 4, 9, 100, 5000]
-    grams = language_model.mix(np.arange(1, len(n) + 1, dtype=np.uint64))
-    df = spark.createDataFrame(list(zip(grams.view(np.int64).tolist(), n, strict=True)), "gram bigint, n bigint")
-    table = language_model.build_filter(df.limit(0), df)
-    got = language_model.read_counts(table, grams)
-    assert got.tolist() == [1 if c == 1 else 0.75 * 2 ** (int(math.log2(c)) + 1) for c in n]
+@pytest.mark.parametrize(("pass_bytes", "frequent"), [(1 << 20, 200_000), (1 << 20, 30), (6_000, 30)])
+def test_model_score_is_the_smoothed_chance_of_each_pair(docs, pass_bytes, frequent):
+    rows = [(i, WHITE.findall(t.translate(UPPER)) + ["\n"]) for i, t in texts(docs)]
+    training = [w for i, w in rows if zlib.crc32(("" if i is None else str(i)).encode()) % 10]
+    single = Counter(w for words in training for w in words)
+    pairs = Counter(p for words in training for p in zip(["\n", *words], words))
+    total, common = sum(single.values()), {w for w in single if single[w] * frequent >= sum(single.values())}
+    first = Counter(w for words in training for w in words)  # each word comes before another, or ends a text and begins one
+    levels = {}
+    for n in [*pairs.values(), *[first[w] for w in first if w not in common]]:
+        levels.setdefault(n.bit_length(), []).append(n)
+    kept = lambda n: sum(levels[n.bit_length()]) / len(levels[n.bit_length()]) if n else 0
+    rest = (total - sum(single[w] for w in common)) / (len(single) - len(common) + 1)
+    share = lambda w: ((single[w] if w in common else rest) + 0.1) / (total + 0.1 * (len(single) + 1))
+    assert sum(map(share, [*single, "never seen"])) == pytest.approx(1)
+
+    def chance(v, w):
+        before = first[v] if v in common else kept(first[v])
+        return (min(kept(pairs[v, w]), before) + language_model.PRIOR * share(w)) / (before + language_model.PRIOR)
+
+    want = {i: sum(math.log10(chance(v, w)) for v, w in zip(["\n", *words], words)) for i, words in rows}
+    off = 1e-4 if pass_bytes < 1 << 20 else 1e-9  # a token's count is rounded on its way to a later pass
+    for r in language_model.score_texts(docs, pass_bytes, frequent, entry_bits=200).collect():
+        assert r.score == pytest.approx(want[r.doc_id], abs=off * r.n_tokens)
+
+
+def test_filter_returns_levels():
+    rng = np.random.default_rng(4)
+    grams, n = rng.integers(0, 1 << 48, 20_000, dtype=np.uint64), np.arange(20_000) % 9 + 1
+    bits, counted, summed = language_model.build_segment(grams, n)
+    means = np.divide(summed, counted, out=np.zeros(len(counted)), where=np.array(counted) > 0)
+    held = language_model.Filter([(0, bits)], 1, means)
+    wrong = held.read(grams, np.zeros(20_000, int)) != means[np.frexp(n.astype(float))[1]]
+    unseen = held.read(rng.integers(0, 1 << 48, 20_000, dtype=np.uint64), np.zeros(20_000, int)) > 0
+    assert wrong.mean() < 0.02 and unseen.mean() < 0.02
 
 
 @pytest.mark.parametrize("width", [2, 5])
