@@ -46,6 +46,10 @@ ADD = 0.1
 # At most so many words have exact counts on all workers.
 FREQUENT = 200_000
 PENDING = 1_000_000
+# Words with their hashes that a task remembers.
+KNOWN = 400_000
+# Texts whose results leave a task together; their numbers fit in two bytes.
+BATCH = 1_000
 # Texts whose words are looked up together.
 TOGETHER = 200
 
@@ -65,7 +69,7 @@ HOME = np.uint64((1 << 64) - (1 << 64 - PLACE_BITS))
 CODE_STEPS = 1_400
 
 SEGMENT = "segment int, bits binary, grams array<bigint>, counted array<double>"
-DEALT = "segment int, texts binary, sizes binary, grams binary, words binary, befores binary, firsts binary"
+DEALT = "segment int, first_row bigint, texts binary, grams binary, words binary, befores binary, firsts binary"
 
 
 def u64(x: int) -> np.uint64:
@@ -100,7 +104,7 @@ class Words(dict):
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Hash and exact count of an end token and then of each word."""
-        if len(self) >= PENDING:
+        if len(self) >= KNOWN:
             self.clear()
         numbers = np.fromiter(map(self.__getitem__, chain((END,), words)), dtype=np.int64, count=len(words) + 1)
         return self.hashes[numbers], self.counts[numbers]
@@ -275,17 +279,22 @@ def split_passes(sizes: dict[int, int], segments: int, pass_bytes: int) -> np.nd
     return out
 
 
-def deal(pass_of: np.ndarray, own: np.ndarray, text: np.ndarray, grams: np.ndarray, word: np.ndarray, before: np.ndarray,
-         first: np.ndarray) -> Iterator[tuple]:
-    """Tokens by segment: its pass and number, the texts with the tokens of each, and what their chances need."""
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, size):
+            yield batch.slice(i, size)
+
+
+def deal(pass_of: np.ndarray, row: int, own: np.ndarray, text: np.ndarray, grams: np.ndarray, word: np.ndarray,
+         before: np.ndarray, first: np.ndarray) -> Iterator[tuple]:
+    """Tokens by segment: its pass and number, the text of each token, counted from ``row``, and what its chance needs."""
     order = np.argsort(own, kind="stable")
     for chosen in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
         segment = int(own[chosen[0]])
-        texts, sizes = np.unique(text[chosen], return_counts=True)
         known = before[chosen] > 0
         befores = np.zeros(len(chosen), "<u2")
         befores[known] = code(before[chosen][known])
-        yield (int(pass_of[segment]), segment, texts.astype("<i8").tobytes(), sizes.astype("<u4").tobytes(), pack(grams[chosen]),
+        yield (int(pass_of[segment]), segment, row, text[chosen].astype("<u2").tobytes(), pack(grams[chosen]),
                code(word[chosen]).tobytes(), befores.tobytes(), pack(first[chosen][~known]))
 
 
@@ -344,7 +353,7 @@ def score_texts(documents: DataFrame, pass_bytes: int = PASS_BYTES, frequent_wor
                 [pa.nulls(n, f.type) if c is None else pa.array(c, f.type) if isinstance(c, list) else c.cast(f.type)
                  for c, f in zip(columns, schema, strict=True)], schema=schema)
 
-        for batch in batches:
+        for batch in slices(batches, BATCH):
             done, later, texts = [], [], batch.column(1).to_pylist()
             for i in range(0, len(texts), TOGETHER):
                 split = [tokens(text) for text in texts[i:i + TOGETHER]]
@@ -361,7 +370,7 @@ def score_texts(documents: DataFrame, pass_bytes: int = PASS_BYTES, frequent_wor
                 chances[now] = filled.log_chances(
                     grams[now], own[now], share[now], before[now], hashes[:-1][now][before[now] == 0])
                 if len(now) < len(joined):
-                    text = np.repeat(np.arange(len(split)) + row + i, lengths)
+                    text = np.repeat(np.arange(i, i + len(split)), lengths)
                     wait = np.flatnonzero(parts)
                     later.append([x[wait] for x in (own, text, grams, share * spread, before, hashes[:-1])])
                 exact = np.where(n > 0, np.log10((n + ADD) / spread), 0.0)
@@ -372,16 +381,14 @@ def score_texts(documents: DataFrame, pass_bytes: int = PASS_BYTES, frequent_wor
                 done += zip(lengths, np.add.reduceat(n > 0, starts, dtype=np.int64).tolist(), np.add.reduceat(exact, starts).tolist(),
                             np.add.reduceat(chances, starts).tolist(),
                             [[{"word": w, "times": t} for w, t in r.items()] for r in rare], strict=True)
-            if not texts:
-                continue
             size = len(texts)
             yield table([[0] * size, [*range(row, row + size)], batch.column(0), batch.column(2),
                          *map(list, zip(*done, strict=True)), *[None] * (len(schema) - facts)], size)
-            row += size
             if later:
-                dealt = [*deal(pass_of, *map(np.concatenate, zip(*later, strict=True)))]
+                dealt = [*deal(pass_of, row, *map(np.concatenate, zip(*later, strict=True)))]
                 part, *columns = map(list, zip(*dealt, strict=True))
                 yield table([part, *[None] * (facts - 1), *columns], len(dealt))
+            row += size
 
     path = new_location(session, "text-scores")
     rows.select("doc_id", "text", "held_out").mapInArrow(run, out).write.partitionBy("part").parquet(path)
@@ -398,14 +405,17 @@ def score_texts(documents: DataFrame, pass_bytes: int = PASS_BYTES, frequent_wor
         """What one more pass adds to the score of each text."""
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filled = sent.value
-            for r in chain.from_iterable(batch.to_pylist() for batch in batches):
-                grams, before = unpack(r["grams"]), np.frombuffer(r["befores"], "<u2")
-                before = np.where(before > 0, decode(before), 0.0)
-                chances = filled.log_chances(grams, np.full(len(grams), r["segment"]), decode(np.frombuffer(r["words"], "<u2")) / spread,
-                                             before, unpack(r["firsts"]))
-                starts = np.cumsum(np.frombuffer(r["sizes"], "<u4"), dtype=np.int64)[:-1]
+            for batch in slices(batches, 100):
+                joined = lambda name, kind: np.frombuffer(b"".join(batch.column(name).to_pylist()), kind)
+                lengths = [len(x) // 2 for x in batch.column("texts").to_pylist()]
+                own, start = (np.repeat(batch.column(c).to_numpy(), lengths) for c in ("segment", "first_row"))
+                befores = joined("befores", "<u2")
+                chances = filled.log_chances(
+                    unpack(b"".join(batch.column("grams").to_pylist())), own, decode(joined("words", "<u2")) / spread,
+                    np.where(befores > 0, decode(befores), 0.0), unpack(b"".join(batch.column("firsts").to_pylist())))
+                texts, at = np.unique(start + joined("texts", "<u2"), return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(r["texts"], "<i8")), pa.array(np.add.reduceat(chances, [0, *starts]))], names=["row", "added"])
+                    [pa.array(texts), pa.array(np.bincount(at, weights=chances))], names=["row", "added"])
         return add
 
     passes = int(pass_of.max()) + 1
