@@ -141,11 +141,13 @@ def apply_mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WE
     Rows that share a ``doc_id`` follow the largest of their numbers; rows
     without one are used once.
     """
-    uses = mix(docs, labels, weights).where("doc_id is not null").groupBy(F.col("doc_id").alias("used_id")).agg(
-        F.max("copies").alias("uses_"))
-    joined = docs.join(uses.where("uses_ <> 1"), docs["doc_id"] == F.col("used_id"), "left")
-    times = F.array_repeat(F.lit(0), F.coalesce("uses_", F.lit(1)))
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(times).alias("use_")).select(*docs.columns)
+    # Longer than any column of docs, so the names are free.
+    prefix = "_" * (1 + max(map(len, docs.columns)))
+    key, number, use = f"{prefix}key", f"{prefix}number", f"{prefix}use"
+    uses = mix(docs, labels, weights).where("doc_id is not null").groupBy(F.col("doc_id").alias(key)).agg(
+        F.max("copies").alias(number))
+    joined = docs.join(uses.where(F.col(number) != 1), F.col("doc_id") == F.col(key), "left")
+    return joined.withColumn(use, F.explode(F.array_repeat(F.lit(0), F.coalesce(number, F.lit(1))))).drop(key, number, use)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

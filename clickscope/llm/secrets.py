@@ -7,7 +7,7 @@ below the middle of the alphabet, and the correlation of each symbol with the
 next.  The chi-squared value is set against what text of the same length
 would give in that alphabet, which yields the chance that a token of plain
 text looks this uniform.  The Benjamini-Hochberg rule over all tokens of one
-length class then bounds the share of false finds, so short tokens, which are
+encoding and length class then bounds the share of false finds, so short tokens, which are
 easily uniform by chance, need to look better than their number explains.
 """
 
@@ -121,22 +121,23 @@ def scan():
     return each
 
 
-def thresholds(tokens: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int]:
-    """The lowest step that still counts as a find, for each length class.
+def thresholds(tokens: DataFrame, false_share: float = FALSE_SHARE) -> dict[str, int]:
+    """The lowest step that still counts as a find, for each encoding and length class (``hex:1``).
 
     Benjamini-Hochberg on the counts of each step: of ``total`` tokens, about
     ``total * 10**(-step/10)`` of plain text reach a step by chance, which may
     be at most ``false_share`` of the tokens that reach it.
     """
-    counts = tokens.groupBy("length_class", "step").count().collect()  # at most 4 x 101 rows
+    group = F.concat_ws(":", "encoding", "length_class").alias("group")
+    counts = tokens.groupBy(group, "step").count().collect()  # at most 5 x 4 x 101 rows
     found = {}
-    for length_class in {r["length_class"] for r in counts}:
-        steps = {r["step"]: r["count"] for r in counts if r["length_class"] == length_class}
+    for name in {r["group"] for r in counts}:
+        steps = {r["step"]: r["count"] for r in counts if r["group"] == name}
         total, reached = sum(steps.values()), 0
         for step in sorted(steps, reverse=True):
             reached += steps[step]
             if step and total * 10 ** (-step / 10) <= false_share * reached:
-                found[length_class] = step
+                found[name] = step
     return found
 
 
@@ -154,11 +155,12 @@ def find_secrets(documents: DataFrame, false_share: float = FALSE_SHARE) -> Data
     """
     scanned = stored(from_texts(documents, ["doc_id"], scan, SCHEMA), "secret-scan")
     lowest = thresholds(scanned.select(F.explode("tokens").alias("t")).select("t.*"), false_share)
-    least = F.array(*[F.lit(lowest.get(k, STEPS + 1)) for k in range(len(LENGTHS))])
+    groups = [f"{encoding}:{k}" for encoding in ENCODINGS for k in range(len(LENGTHS))]
+    least = F.create_map(*[F.lit(x) for name in groups for x in (name, lowest.get(name, STEPS + 1))])
     random = F.expr("transform(found, t -> struct(t.start as start, 3 as kind, t.end as end))")
     names = F.array(*map(F.lit, KINDS))
     return (
-        scanned.withColumn("found", F.filter("tokens", lambda t: t["free"] & (t["step"] >= F.element_at(least, t["length_class"] + 1))))
+        scanned.withColumn("found", F.filter("tokens", lambda t: t["free"] & (t["step"] >= F.element_at(least, F.concat_ws(":", t["encoding"], t["length_class"])))))
         .withColumn("all", F.array_sort(F.concat("base", random)))
         .select(
             "doc_id", "n_assign", "n_access", "n_hex", "base_sha256",

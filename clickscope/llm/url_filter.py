@@ -10,6 +10,7 @@ A host is also tied to its parent domain in both directions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,8 @@ RULES = (
 )
 
 DAMPING = 0.85
-STEPS = 8
+# Each round shrinks what is still missing from a host's distrust by the damping; these bring it under 0.01.
+STEPS = math.ceil(math.log(0.01) / math.log(DAMPING))
 # A host is blocked from this share of distrust on, unless its trust is larger.
 LEAST_DISTRUST = 0.5
 

@@ -81,6 +81,16 @@ def test_random_tokens_are_told_from_words(spark):
     assert len(found & set(range(60))) >= 54 and not found - set(range(60))
 
 
+def test_random_hex_keys_are_found(spark):
+    # Made-up keys in capitals beside made-up numbers.
+    rng = np.random.default_rng(6)
+    keys = ["".join(rng.choice(list("0123456789ABCDEF"), 40)) for _ in range(60)]
+    other = [f"{i:02}" * 20 for i in range(20)] + ["_".join(["report", "station", "entries", "listen", "section"])] * 60
+    df = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(keys + other)], "doc_id bigint, text string")
+    found = {r.doc_id for r in secrets.find_secrets(df).where("n_random > 0").collect()}
+    assert len(found & set(range(60))) >= 40 and not found - set(range(60))
+
+
 def test_quality_model_on_held_out_labels(spark, docs, empty):
     rows = [(i, " ".join(f"w{(i * 37 + k * k) % 500}{'###' if i % 3 == 0 else ''}" for k in range(80)), i % 3 and 1) for i in range(300)]
     made = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
@@ -251,6 +261,9 @@ def test_mixing_meets_its_targets(spark, docs, empty):
     assert (got.rate >= 0).all() and (got.copies[:120] >= 1).all()
     mixed = mixing.apply_mix(made, labels)
     assert mixed.columns == made.columns and mixed.count() == got.copies.sum()
+    named = made.selectExpr("*", "1 as uses_", "2 as used_id", "3 as copies", "4 as _key")
+    again = mixing.apply_mix(named, labels)
+    assert again.columns == named.columns and again.count() == mixed.count()
     assert mixing.mix(docs, labels).count() == docs.count()
     assert mixing.mix(empty, labels).count() == 0 and mixing.mix(docs, labels.limit(0)).count() == docs.count()
 
@@ -294,6 +307,16 @@ def test_distrust_runs_against_links(spark):
     assert got[2].distrust > 0 and got[2].trust == 0 and got[4].trust > 0 and got[4].verdict == "allow"
 
 
+def test_distrust_of_a_link_farm_settles(spark):
+    # Made-up hosts: a ring of 60, each linking to the next one and to the blocked host.
+    pages = spark.createDataFrame(
+        [(0, "http://bad.net/fr/1", ""), *[(i, f"http://farm{i}.test/", f'<a href="https://bad.net/"> <a href="https://farm{i % 60 + 1}.test/">')
+                                           for i in range(1, 61)]], "page_id int, url string, html string")
+    got = url_filter.filter_urls(pages).where("page_id > 0").collect()
+    exact = url_filter.DAMPING / 2 / (1 - url_filter.DAMPING / 2)  # d = damping * (1 + d) / 2
+    assert all(r.distrust == pytest.approx(exact, abs=0.01) and r.verdict == "block" for r in got)
+
+
 def test_links_to_a_popular_blocked_host_count(spark):
     # Made-up hosts: many link to the blocked host only, one links to others as well.
     link = lambda *hosts: "".join(f'<a href="https://{host}/">' for host in hosts)
