@@ -55,7 +55,7 @@ TOGETHER = 200
 
 SEGMENT_TOKENS = 2_000_000
 # Filter bytes sent to the workers in one pass.
-PASS_BYTES = 64 << 20
+PASS_BYTES = 32 << 20
 BITS_PER_ENTRY = 12
 LEVELS = 48
 # Weight of the single-word estimate, in words seen after the same word.
