@@ -143,6 +143,32 @@ def test_first_matches_many_equals_direct(spark, data_root):
     assert rows(RQ.first_matches_many(log, crit, 5)) == direct
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Blocks so small that a small log and its requests fill several."""
+    from clickscope.operators import request_blocks
+
+    monkeypatch.setattr(request_blocks, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(request_blocks, "BLOCK_REQUESTS", 5)
+
+
+def _clicks_and_requests(spark):
+    # Made-up clicks, some with missing fields, and requests with every mix of slots.
+    log = spark.createDataFrame(
+        [(f"r{i:02d}", None if i % 11 == 5 else f"{i % 5:02d}:00:00", f"{i % 4}07", None if i % 7 == 3 else f"[q{i % 3} red]", f"a{i % 2}.com")
+         for i in range(40)], "record_id string, visit_time string, user_id string, query string, url string")
+    requests = [f"{t}+{u}+{k}+{l}" for t in ("", "01:00:00|03:00:00", "|02:00:00", "04|01") for u in ("", "107|07", "2")
+                for k in ("", "red|q1", "q2") for l in ("", "a1", "a1|.com")]
+    return log, RQ.parse_requests(spark.createDataFrame([(r,) for r in requests], "request string"))
+
+
+def test_counts_add_up_over_blocks(spark, small_blocks):
+    log, crit = _clicks_and_requests(spark)
+    direct = {r.request: r["count"] for r in RQ.nested_pairs(log, crit).groupBy("request").count().collect()}
+    got = {r.request: r.matches for r in RQ.search_counts(log, crit).collect()}
+    assert got == {r: direct.get(r, 0) for r in got} and len(got) == 108
+
+
 def test_stored_search_saves_and_reuses(spark, data_root, tmp_path):
     import os
 
