@@ -169,6 +169,14 @@ def test_counts_add_up_over_blocks(spark, small_blocks):
     assert got == {r: direct.get(r, 0) for r in got} and len(got) == 108
 
 
+def test_first_matches_follow_the_order_over_blocks(spark, small_blocks):
+    log, crit = _clicks_and_requests(spark)
+    columns = ["request", "position", "visit_time", "record_id", "url", "total_matches", "truncated"]
+    direct = RQ.first_matches_per_request(RQ.nested_pairs(log, crit), 9).select(columns).collect()
+    got = RQ.first_matches_many(log, crit, 9).select(columns).collect()
+    assert {tuple(r) for r in got} == {tuple(r) for r in direct} and len(got) == len(direct)
+
+
 def test_stored_search_saves_and_reuses(spark, data_root, tmp_path):
     import os
 
