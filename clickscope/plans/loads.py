@@ -208,7 +208,7 @@ def redate_late_clicks(spark: SparkSession, data_dir: str, target: str | None =
     sinks.quarantine(lines, late)
     log.join(clicks.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti").write.parquet(f"{late}-times")
     target = target or new_location(spark, "redated_clicks")
-    clicks.write.partitionBy("log_date").parquet(target)
+    clicks.hint("rebalance", "source_file", "line_no").write.partitionBy("log_date").parquet(target)
     return spark.read.schema(clicks.schema).parquet(target).select(*clicks.columns)
 
 

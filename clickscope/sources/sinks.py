@@ -30,8 +30,12 @@ def to_stored_rows(parsed: DataFrame, salt: str | None = None) -> DataFrame:
 
 
 def write_stored(rows: DataFrame, target: str, mode: str) -> None:
-    """Write stored rows partitioned by day; ``mode`` is overwrite, append or ignore."""
-    rows.write.mode(mode).partitionBy("log_date").parquet(target)
+    """Write stored rows partitioned by day; ``mode`` is overwrite, append or ignore.
+
+    A task sorts its rows by day before it writes them, so the rows are first
+    dealt into tasks of a size that doesn't grow with the input's files.
+    """
+    rows.hint("rebalance", "record_id").write.mode(mode).partitionBy("log_date").parquet(target)
 
 
 def replace_days(rows: DataFrame, target: str, days: list | None = None) -> None:
@@ -41,7 +45,7 @@ def replace_days(rows: DataFrame, target: str, days: list | None = None) -> None
     partition is overwritten with nothing through a static-partition insert
     into a temporary table over ``target``.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "record_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("log_date").parquet(target))
     if not days:
         return

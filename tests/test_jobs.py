@@ -247,3 +247,22 @@ def test_raw_and_stored_searches_agree(spark, small):
 
     got = keys(stored)
     assert got and got == keys(raw)
+
+
+def test_stored_rows_are_dealt_before_they_are_sorted_by_day(spark, tmp_path):
+    from clickscope import schema
+    from clickscope.sources import sinks
+
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    was = spark.conf.get(coalesce)
+    rows = spark.range(0, 4000, 1, 1).selectExpr(
+        "md5(string(id)) AS record_id", "date_add(DATE'2026-11-01', int(id % 2)) AS log_date", "id AS line_no")
+    rows = rows.select(*(c if c in rows.columns else F.lit(None).cast(schema.CLICK_LOG[c].dataType).alias(c)
+                         for c in schema.STORED_COLUMNS))
+    try:
+        spark.conf.set(coalesce, "false")
+        sinks.write_stored(rows, str(tmp_path / "stored"), "overwrite")
+    finally:
+        spark.conf.set(coalesce, was)
+    files = list((tmp_path / "stored").glob("log_date=2026-11-01/*.parquet"))
+    assert len(files) > 1 and spark.read.parquet(str(tmp_path / "stored")).count() == 4000
