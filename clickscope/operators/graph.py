@@ -15,10 +15,14 @@ def related_queries(log: DataFrame, max_user_queries: int = 1000, k: int = 5, mi
     are left out entirely.  Because of that rule each remaining user adds at
     most ``max_user_queries``²/2 query pairs, so the self-join on the user is
     bounded per user; pair counts are combined per task before the shuffle.
+    Queries of fewer than ``min_shared`` users can't share that many, so they
+    are left out before the pairs are made.
     """
     uq = log.select("user_id", "query").distinct()
     heavy = uq.groupBy("user_id").agg(F.count(F.lit(1)).alias("nq")).where(F.col("nq") > max_user_queries)
     uq = uq.join(heavy.select("user_id"), "user_id", "left_anti")
+    common = uq.groupBy("query").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= min_shared)
+    uq = uq.join(common.select("query"), "query", "left_semi")
     a = uq.select("user_id", F.col("query").alias("query"))
     b = uq.select("user_id", F.col("query").alias("related"))
     # Each unordered pair is counted once (query < related), then mirrored: the
@@ -26,8 +30,8 @@ def related_queries(log: DataFrame, max_user_queries: int = 1000, k: int = 5, mi
     pairs = a.join(b, "user_id").where(F.col("query") < F.col("related"))
     half = pairs.groupBy("query", "related").agg(F.count(F.lit(1)).alias("shared_users")).where(
         F.col("shared_users") >= min_shared)
-    shared = half.unionByName(half.select(F.col("related").alias("query"), F.col("query").alias("related"),
-                                          "shared_users"))
+    both = F.array(F.struct("query", "related"), F.struct(F.col("related").alias("query"), F.col("query").alias("related")))
+    shared = half.select(F.explode(both).alias("pair"), "shared_users").select("pair.*", "shared_users")
     w = Window.partitionBy("query").orderBy(F.col("shared_users").desc(), F.col("related"))
     return shared.withColumn("position", F.row_number().over(w).cast("int")).where(
         F.col("position") <= k).select("query", "position", "related", "shared_users")

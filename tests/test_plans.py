@@ -3,9 +3,11 @@
 import contextlib
 import io
 import os
+import re
 
 from clickscope.plans import insights, lookups, reports, runs, searches
 from clickscope.plans.common import click_log
+from clickscope.operators.graph import related_queries
 from clickscope.operators.search import search
 
 
@@ -55,3 +57,17 @@ def test_heavy_hitters_merge_summaries_only(spark, data_root):
 
     p = plan(approx.approx_top_queries(spark, os.path.join(data_root, "sf0.001")))
     assert "partial_approx_top_k" in p and "Python" not in p and "Pandas" not in p
+
+
+def test_related_queries_count_each_pair_once(spark, data_root):
+    p = plan(insights.related_queries(spark, os.path.join(data_root, "sf0.001")))
+    by_pair = [line for line in p.splitlines() if re.search(r"hashpartitioning\(query#\d+, related#\d+, ", line)]
+    assert len(by_pair) == 1
+
+
+def test_related_queries_need_shared_users(spark):
+    # Made-up clicks: "rare" has one user, so it is related to nothing.
+    log = spark.createDataFrame([("1", "a"), ("2", "a"), ("1", "b"), ("2", "b"), ("2", "rare"), ("3", "c"), ("1", "c")],
+                                "user_id string, query string")
+    got = related_queries(log).collect()
+    assert sorted(map(tuple, got)) == [("a", 1, "b", 2), ("b", 1, "a", 2)]
