@@ -22,9 +22,11 @@ def related_queries(log: DataFrame, max_user_queries: int = 1000, k: int = 5, mi
     heavy = uq.groupBy("user_id").agg(F.count(F.lit(1)).alias("nq")).where(F.col("nq") > max_user_queries)
     uq = uq.join(heavy.select("user_id"), "user_id", "left_anti")
     common = uq.groupBy("query").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= min_shared)
-    uq = uq.join(common.select("query"), "query", "left_semi")
-    a = uq.select("user_id", F.col("query").alias("query"))
-    b = uq.select("user_id", F.col("query").alias("related"))
+    # Pairs hold numbers, which are much smaller than texts; written once, so that each text keeps its number.
+    texts = _checkpointed(common.select(F.col("query").alias("text"), F.monotonically_increasing_id().alias("number")))
+    uq = uq.join(texts, F.col("query") == F.col("text")).select("user_id", "number")
+    a = uq.select("user_id", F.col("number").alias("query"))
+    b = uq.select("user_id", F.col("number").alias("related"))
     # Each unordered pair is counted once (query < related), then mirrored: the
     # relation is symmetric, so this halves the pairs a user contributes.
     pairs = a.join(b, "user_id").where(F.col("query") < F.col("related"))
@@ -32,6 +34,9 @@ def related_queries(log: DataFrame, max_user_queries: int = 1000, k: int = 5, mi
         F.col("shared_users") >= min_shared)
     both = F.array(F.struct("query", "related"), F.struct(F.col("related").alias("query"), F.col("query").alias("related")))
     shared = half.select(F.explode(both).alias("pair"), "shared_users").select("pair.*", "shared_users")
+    for side in ("query", "related"):
+        text = texts.select(F.col("number").alias(side), F.col("text").alias("_text"))
+        shared = shared.join(text, side).drop(side).withColumnRenamed("_text", side)
     w = Window.partitionBy("query").orderBy(F.col("shared_users").desc(), F.col("related"))
     return shared.withColumn("position", F.row_number().over(w).cast("int")).where(
         F.col("position") <= k).select("query", "position", "related", "shared_users")

@@ -61,7 +61,7 @@ def test_heavy_hitters_merge_summaries_only(spark, data_root):
 
 def test_related_queries_count_each_pair_once(spark, data_root):
     p = plan(insights.related_queries(spark, os.path.join(data_root, "sf0.001")))
-    by_pair = [line for line in p.splitlines() if re.search(r"hashpartitioning\(query#\d+, related#\d+, ", line)]
+    by_pair = [line for line in p.splitlines() if re.search(r"hashpartitioning\(query#\d+L?, related#\d+L?, ", line)]
     assert len(by_pair) == 1
 
 
