@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -153,6 +154,27 @@ def test_filter_returns_levels():
     assert wrong.mean() < 0.02 and unseen.mean() < 0.02
 
 
+def test_as_many_words_as_allowed_have_exact_counts_on_all_workers(spark):
+    counts = spark.createDataFrame([(n,) for n in (900, 50, 40, 40, 7, 1, 1, 1)], "n bigint")
+    assert [language_model.listed_from(counts, 500, most) for most in (1, 2, 3, 4, 5, 7, 8)] == [500, 50, 50, 40, 7, 7, 1]
+
+
+def test_stored_counts_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before, setting = shuffled(), spark.conf.get(language_model.FREE_SHUFFLES, None)
+    texts = spark.range(5000).selectExpr("cast(concat('a', id) as binary) as text")
+    counts = language_model.stored_alone(language_model.word_counts(texts), "word-counts")
+    for _ in range(50):
+        if not (left := shuffled() - before):
+            break
+        time.sleep(0.2)
+    assert not left and counts.count() == 5001
+    assert spark.conf.get(language_model.FREE_SHUFFLES, None) == setting
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates(spark, docs, empty, width):
     rng = np.random.default_rng(5)
