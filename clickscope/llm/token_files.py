@@ -12,15 +12,18 @@ A folder of token files holds two Parquet tables:
     ``shard`` and ``start`` the place of the block's first id in its shard,
     ``dictionary`` the hash of the dictionary that the block needs.
 
-Text is tokenized by chunks between white space, each distinct chunk once per
-task: the tokenizer never joins text across white space, which it drops.
+Text is tokenized by chunks between white space: the tokenizer never joins text
+across white space, which it drops.  A worker remembers the ids of chunks from
+task to task.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -48,6 +51,8 @@ KEPT_CHUNKS = 400_000
 # Texts whose new words are encoded in one call.
 TOGETHER = 200
 MARKS = b".,;:!?#$%&*|)"
+# A mark right after a letter.
+CLOSING = re.compile(rb"[%s](?<=[a-z].)" % re.escape(MARKS))
 
 BLOCKS = (
     "shard int, start bigint, first_doc bigint, last_doc bigint, dictionary string, doc_ids array<bigint>, "
@@ -103,15 +108,26 @@ class ChunkIds(dict):
         return np.array(self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def known_chunks(tokenizer: str) -> ChunkIds:
+    """The chunks that this process remembers."""
+    return ChunkIds(tokenizer)
+
+
+def split(text: bytes) -> list[bytes]:
+    """Chunks of a text; without special tokens, capitals and closing marks make no further chunks of a word."""
+    return (text if b"<|" in text else CLOSING.sub(rb" \g<0>", text.lower())).split()
+
+
 def serializer(tokenizer: str, end: int = END):
     """The function that turns texts (UTF-8 bytes) into their serialized ids, each with the end id last."""
-    known, last = ChunkIds(tokenizer), np.array([end], dtype="<u4").tobytes()
+    known, last = known_chunks(tokenizer), np.array([end], dtype="<u4").tobytes()
 
     def each(texts: list[bytes | None]) -> Iterator[bytes]:
         for i in range(0, len(texts), TOGETHER):
-            split = [(text or b"").split() for text in texts[i:i + TOGETHER]]
-            known.learn(set().union(*split) - known.keys())
-            for chunks in split:
+            chunked = [split(text or b"") for text in texts[i:i + TOGETHER]]
+            known.learn(set().union(*chunked) - known.keys())
+            for chunks in chunked:
                 yield b"".join([*map(known.__getitem__, chunks), last])
 
     return each

@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from clickscope.llm import (
     decontamination, language_model, mixing, near_duplicates, quality_model, quality_rules, secrets, surrogates,
@@ -290,8 +291,17 @@ def test_mixing_meets_its_targets(spark, docs, empty):
     assert mixing.mix(empty, labels).count() == 0 and mixing.mix(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_known_words_serve_later_texts_in_any_case_and_before_marks():
+    text = token_files.tokenizer_text()
+    tokenizer = Tokenizer.from_str(text)
+    for t in ("Word word. WORD, (word) word...", "a.b \"a\". a.'s don't. A-b! x's, é. É", "word.<|endoftext|> <|Word.", "a.\u0301 a)\u201d."):
+        [ids] = token_files.serializer(text)([t.encode()])
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(t, add_special_tokens=False).ids, token_files.END]
+    known = token_files.known_chunks(text)
+    assert b"word" in known and not known.keys() & {b"Word", b"WORD,", b"word..."}
+
+
 def test_token_files(spark, docs, empty, tmp_path):
-    from tokenizers import Tokenizer
 
     text = token_files.tokenizer_text()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
