@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -144,6 +145,27 @@ def test_model_score_is_the_smoothed_chance_of_each_pair(docs, pass_bytes, frequ
         assert r.score == pytest.approx(want[r.doc_id], abs=off * r.n_tokens)
 
 
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_each_distinct_word_is_looked_up_once_for_many_texts(kind):
+    rng = np.random.default_rng(3)
+    marks = np.frombuffer(b" \t\n\x0b\x0c\r\x1c\x85\xa0aBz", np.uint8)  # made-up texts, many of them not UTF-8
+    texts = [bytes(rng.choice(marks, rng.integers(0, 12))) for _ in range(3000)]
+    for start, some in ((0, [*texts, None, b""]), (7, texts)):
+        want = [[*(text or b"").lower().split(), b"\n"] for text in some[start:]]
+        lengths, places, words = language_model.tokens(pa.array(some, kind).slice(start))
+        assert lengths.tolist() == [len(w) for w in want]
+        assert words.take(pa.array(places)).to_pylist() == [w for each in want for w in each]
+        asked = Counter()
+
+        class Listed(dict):
+            def get(self, word, default):
+                asked[word] += 1
+                return default
+
+        language_model.look_up(words, Listed())
+        assert {w for each in want for w in each} <= set(asked) and set(asked.values()) == {1}
+
+
 def test_filter_returns_levels():
     rng = np.random.default_rng(4)
     grams, n = rng.integers(0, 1 << 48, 20_000, dtype=np.uint64), np.arange(20_000) % 9 + 1
